@@ -27,38 +27,48 @@ from skyloom.operators.sequence import BLOCK
 
 
 def scan_per_key(df: DataFrame, key: str, last: dict[str, Column] | None = None,
-                 first: dict[str, Column] | None = None, order: str = "seq",
+                 first: dict[str, Column] | None = None,
+                 max_before: dict[str, Column] | None = None, order: str = "seq",
                  block: str = BLOCK) -> DataFrame:
-    """Add one struct column per spec.
+    """Add one column per spec.
 
     ``last[name]`` becomes the latest non-null value of the expression at or
     before the row (in ``order``) within the row's ``key``; ``first[name]`` the
-    earliest non-null one. Expressions must be structs whose first field is
-    ``order`` so that ordering the structs orders them in time.
+    earliest non-null one. Those expressions must be structs whose first field
+    is ``order`` so that ordering the structs orders them in time.
+    ``max_before[name]`` is the greatest value of the expression over the
+    key's rows strictly before the row (null for the first).
     """
     last = dict(last or {})
     first = dict(first or {})
-    local_w = (Window.partitionBy(key, block).orderBy(order)
-               .rowsBetween(Window.unboundedPreceding, 0))
-    local_cols = ([F.last(c, ignorenulls=True).over(local_w).alias(f"_local_{n}") for n, c in last.items()]
-                  + [F.first(c, ignorenulls=True).over(local_w).alias(f"_local_{n}")
-                     for n, c in first.items()])
+    max_before = dict(max_before or {})
+    by_key_block = Window.partitionBy(key, block).orderBy(order)
+    upto_row = by_key_block.rowsBetween(Window.unboundedPreceding, 0)
+    before_row = by_key_block.rowsBetween(Window.unboundedPreceding, -1)
+    local_cols = ([F.last(c, ignorenulls=True).over(upto_row).alias(f"_local_{n}") for n, c in last.items()]
+                  + [F.first(c, ignorenulls=True).over(upto_row).alias(f"_local_{n}")
+                     for n, c in first.items()]
+                  + [F.max(c).over(before_row).alias(f"_local_{n}") for n, c in max_before.items()])
     local = df.select("*", *local_cols)
 
     summary = df.groupBy(key, block).agg(
         *[F.max(c).alias(n) for n, c in last.items()],
-        *[F.min(c).alias(n) for n, c in first.items()])
+        *[F.min(c).alias(n) for n, c in first.items()],
+        *[F.max(c).alias(n) for n, c in max_before.items()])
     prev_w = (Window.partitionBy(key).orderBy(block)
               .rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.select(
         key, block,
         *[F.last(n, ignorenulls=True).over(prev_w).alias(f"_carry_{n}") for n in last],
-        *[F.first(n, ignorenulls=True).over(prev_w).alias(f"_carry_{n}") for n in first])
+        *[F.first(n, ignorenulls=True).over(prev_w).alias(f"_carry_{n}") for n in first],
+        *[F.max(n).over(prev_w).alias(f"_carry_{n}") for n in max_before])
 
     out = local.join(carry, [key, block], "left")
     for n in last:
         out = out.withColumn(n, F.coalesce(f"_local_{n}", f"_carry_{n}"))
     for n in first:
         out = out.withColumn(n, F.coalesce(f"_carry_{n}", f"_local_{n}"))
-    drop = [f"_local_{n}" for n in [*last, *first]] + [f"_carry_{n}" for n in [*last, *first]]
-    return out.drop(*drop)
+    for n in max_before:
+        out = out.withColumn(n, F.greatest(f"_local_{n}", f"_carry_{n}"))
+    names = [*last, *first, *max_before]
+    return out.drop(*[f"_local_{n}" for n in names], *[f"_carry_{n}" for n in names])

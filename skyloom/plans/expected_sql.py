@@ -352,3 +352,203 @@ SELECT m.icao, m.m_flight AS flight, m.timestamp_verbose, m.msg_type, CAST(NULL
        m.icao IN (SELECT icao FROM prior_state) AS resumed
 FROM m2 m LEFT JOIN hitv h ON h.icao = m.icao
 WHERE m.rn_desc = 1"""
+
+
+def _hour(c: str) -> str:
+    return f"make_timestamp((floor(epoch({c}) / 3600) * 3600)::BIGINT * 1000000)"
+
+
+def _minute(c: str) -> str:
+    return f"make_timestamp((floor(epoch({c}) / 60) * 60)::BIGINT * 1000000)"
+
+
+_LAG = "(epoch_us(kafka_timestamp) - epoch_us(event_time)) / 1000000.0"
+
+DUPLICATE_DELIVERIES_SQL = f"""
+WITH per_record AS (
+  SELECT kafka_partition, make_timestamp(epoch_us(kafka_timestamp)) AS kafka_timestamp, count(*) AS copies
+  FROM adsb_raw GROUP BY topic, kafka_partition, kafka_offset, kafka_timestamp
+)
+SELECT kafka_partition, {_hour('kafka_timestamp')} AS hour, count(*) AS records, sum(copies) AS rows,
+       sum(copies - 1) AS extra_copies, count(*) FILTER (WHERE copies > 1) AS repeated_records
+FROM per_record GROUP BY ALL"""
+
+REJECT_SUMMARY_SQL = "WITH " + _DECODED + """,
+per_part AS (SELECT kafka_partition, count(*) AS n FROM decoded GROUP BY kafka_partition)
+SELECT d.kafka_partition, d.reason, count(*) AS rejects, count(*) / any_value(p.n) AS share
+FROM decoded d JOIN per_part p USING (kafka_partition)
+WHERE d.reason IS NOT NULL GROUP BY d.kafka_partition, d.reason"""
+
+MSG_TYPE_MIX_SQL = "WITH " + _ACCEPTED + """
+SELECT kafka_partition, msg_type, count(*) AS messages,
+       count(*) / sum(count(*)) OVER (PARTITION BY kafka_partition) AS share
+FROM acc GROUP BY kafka_partition, msg_type"""
+
+INGEST_LAG_BY_MINUTE_SQL = "WITH " + _ACCEPTED + f"""
+SELECT kafka_partition, {_minute('kafka_timestamp')} AS minute, count(*) AS messages,
+       min({_LAG}) AS min_lag, avg({_LAG}) AS avg_lag, max({_LAG}) AS max_lag,
+       count(*) FILTER (WHERE {_LAG} > 10) AS over_10s
+FROM acc GROUP BY ALL"""
+
+LATE_RATE_BY_PARTITION_SQL = "WITH " + _ACCEPTED + """
+SELECT kafka_partition, count(*) AS accepted, count(*) FILTER (WHERE late) AS late,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM flagged GROUP BY kafka_partition"""
+
+TIMESTAMP_ANOMALIES_SQL = "WITH " + _ACCEPTED + """,
+k AS (
+  SELECT *, CASE WHEN event_time < TIMESTAMP '2000-01-01 00:00:00' THEN 'ancient'
+                 WHEN epoch_us(event_time) - epoch_us(kafka_timestamp) > 5000000 THEN 'future' END AS kind
+  FROM acc
+)
+SELECT seq, icao, kafka_partition, kafka_timestamp, event_time, kind,
+       CAST(trunc((epoch_us(event_time) - epoch_us(kafka_timestamp)) / 1000000.0) AS BIGINT) AS skew_seconds
+FROM k WHERE kind IS NOT NULL"""
+
+OUT_OF_ORDER_MESSAGES_SQL = "WITH " + _ACCEPTED + """,
+p AS (
+  SELECT seq, icao, kafka_partition, timestamp,
+         max(timestamp) OVER (PARTITION BY icao ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM acc
+)
+SELECT seq, icao, kafka_partition, timestamp, prior_max, prior_max - timestamp AS behind_seconds
+FROM p WHERE timestamp < prior_max"""
+
+ZERO_POSITION_REPORTS_SQL = "WITH " + _ACCEPTED + f"""
+SELECT seq, icao, kafka_partition, kafka_offset, t_lat AS lat_text, t_lon AS lon_text,
+       t_altitude AS altitude_text
+FROM acc
+WHERE msg_type = 3 AND ({_dec('t_lat')} IS NULL OR {_dec('t_lon')} IS NULL)"""
+
+_CODE = "upper(regexp_replace(equipment, '^\\s+|\\s+$', '', 'g'))"
+
+REGISTRY_COVERAGE_SQL = "WITH " + _MERGED + "," + _snapshots_cte(True) + f"""
+SELECT {_hour('window_start')} AS hour, count(*) AS snapshots,
+       count(*) FILTER (WHERE equipment IS NOT NULL AND {_CODE} <> 'UNKNOWN') AS with_equipment,
+       count(*) FILTER (WHERE equipment IS NOT NULL AND {_CODE} = 'UNKNOWN') AS unknown,
+       count(*) FILTER (WHERE equipment IS NULL) AS without,
+       count(*) FILTER (WHERE equipment IS NOT NULL AND {_CODE} <> 'UNKNOWN') / count(*) AS coverage
+FROM snaps GROUP BY ALL"""
+
+WINDOW_TRAFFIC_TOTALS_SQL = "WITH " + _MERGED + "," + _snapshots_cte(True) + """,
+w AS (SELECT window_start, count(*) AS messages, count(DISTINCT icao) AS aircraft,
+             count(*) FILTER (WHERE late) AS late FROM flagged GROUP BY window_start),
+s AS (SELECT window_start, count(*) AS snapshots,
+             count(*) FILTER (WHERE starts_with(icao, 'AE')) AS military_snapshots
+      FROM snaps GROUP BY window_start)
+SELECT w.window_start, messages, aircraft, late, COALESCE(snapshots, 0) AS snapshots,
+       COALESCE(military_snapshots, 0) AS military_snapshots
+FROM w LEFT JOIN s USING (window_start)"""
+
+HOURLY_TRAFFIC_SUMMARY_SQL = "WITH " + _ACCEPTED + f"""
+SELECT {_hour('event_time')} AS hour, count(*) AS messages, count(DISTINCT icao) AS aircraft,
+       count(*) FILTER (WHERE starts_with(icao, 'AE')) AS military_messages,
+       count(DISTINCT icao) FILTER (WHERE starts_with(icao, 'AE')) AS military_aircraft,
+       count(*) FILTER (WHERE late) AS late,
+       count(DISTINCT icao) FILTER (WHERE icao IN (SELECT icao FROM aircraft_registry)) AS registered_aircraft
+FROM flagged GROUP BY ALL"""
+
+AIRCRAFT_PRESENCE_SQL = "WITH " + _ACCEPTED + """
+SELECT icao, count(*) AS messages, min(event_time) AS first_event, max(event_time) AS last_event,
+       min(kafka_timestamp) AS first_arrival, max(kafka_timestamp) AS last_arrival,
+       count(DISTINCT floor(epoch(event_time) / 5)) AS windows,
+       count(DISTINCT kafka_partition) AS partitions
+FROM acc GROUP BY icao"""
+
+TOP_TALKERS_SQL = "WITH " + _ACCEPTED + f""",
+c AS (SELECT {_hour('event_time')} AS hour, icao, count(*) AS messages FROM acc GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY messages DESC, icao) AS rank FROM c)
+SELECT hour, rank, icao, messages FROM r WHERE rank <= 10"""
+
+AIRCRAFT_SESSIONS_SQL = "WITH " + _ACCEPTED + """,
+g AS (
+  SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                   OR epoch(event_time) - epoch(lag(event_time) OVER w) > 60 THEN 1 ELSE 0 END AS st
+  FROM acc WINDOW w AS (PARTITION BY icao ORDER BY event_time, seq)
+),
+s AS (SELECT *, sum(st) OVER (PARTITION BY icao ORDER BY event_time, seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT icao, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS messages,
+       count(*) FILTER (WHERE msg_type = 3) AS positions
+FROM s GROUP BY icao, sid"""
+
+_SIGN = "regexp_replace(flight, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')"
+
+CALLSIGN_HISTORY_SQL = "WITH " + _ACCEPTED + f""",
+s AS (SELECT *, {_SIGN} AS callsign FROM acc WHERE msg_type = 1)
+SELECT icao, callsign, min(seq) AS first_seq, max(seq) AS last_seq,
+       arg_min(kafka_timestamp, seq) AS first_arrival, count(*) AS messages
+FROM s WHERE callsign IS NOT NULL AND callsign <> '' GROUP BY icao, callsign"""
+
+MILITARY_SIGHTINGS_SQL = "WITH " + _MERGED + "," + _snapshots_cte(True) + f""",
+h AS (SELECT icao, min(event_time) AS first_event, max(event_time) AS last_event, count(*) AS messages
+      FROM acc WHERE starts_with(icao, 'AE') GROUP BY icao),
+sn AS (SELECT icao, count(*) AS n FROM snaps GROUP BY icao),
+cs AS (SELECT icao, list_sort(list(DISTINCT {_SIGN})) AS callsigns FROM acc
+       WHERE msg_type = 1 AND {_SIGN} IS NOT NULL AND {_SIGN} <> '' GROUP BY icao),
+lastseq AS (SELECT icao, max(seq) AS s FROM merged GROUP BY icao),
+lt AS (SELECT m.icao, m.equipment, m.tail FROM lastseq l JOIN merged m ON m.seq = l.s)
+SELECT h.icao, h.first_event, h.last_event, h.messages, COALESCE(sn.n, 0) AS snapshots,
+       COALESCE(cs.callsigns, []::VARCHAR[]) AS callsigns, lt.equipment, lt.tail
+FROM h LEFT JOIN sn USING (icao) LEFT JOIN cs USING (icao) LEFT JOIN lt USING (icao)"""
+
+FLIGHT_PATHS_SQL = "WITH " + _ACCEPTED + f""",
+p AS (SELECT * FROM acc WHERE msg_type = 3 AND {_dec('t_lat')} IS NOT NULL AND {_dec('t_lon')} IS NOT NULL)
+SELECT icao, count(*) AS n_points,
+       list({{'seq': seq, 'event_time': event_time, 'lat': lat, 'lon': lon, 'altitude': altitude}} ORDER BY seq) AS points
+FROM p GROUP BY icao"""
+
+EQUIPMENT_COUNTS_SQL = "WITH " + _MERGED + f""",
+lastseq AS (SELECT icao, max(seq) AS s FROM merged GROUP BY icao),
+lt AS (SELECT m.icao, m.equipment FROM lastseq l JOIN merged m ON m.seq = l.s)
+SELECT {_CODE} AS equipment_code, count(*) AS aircraft,
+       count(*) FILTER (WHERE starts_with(icao, 'AE')) AS military
+FROM lt GROUP BY ALL"""
+
+UNREGISTERED_AIRCRAFT_SQL = "WITH " + _ACCEPTED + """
+SELECT icao, count(*) AS messages, min(kafka_timestamp) AS first_arrival, max(kafka_timestamp) AS last_arrival,
+       starts_with(icao, 'AE') AS military
+FROM acc
+WHERE icao NOT IN (SELECT icao FROM aircraft_registry) AND icao NOT IN (SELECT icao FROM registry_changes)
+GROUP BY icao"""
+
+SILENT_AIRCRAFT_SQL = "WITH " + _MERGED + """,
+cutoff AS (SELECT max(event_time) - INTERVAL 10 SECOND AS t FROM acc),
+lastseq AS (SELECT icao, max(seq) AS s, max(event_time) AS last_event FROM merged GROUP BY icao),
+lt AS (SELECT m.icao, l.last_event, m.altitude, m.lat, m.lon FROM lastseq l JOIN merged m ON m.seq = l.s)
+SELECT icao, last_event, CAST(trunc((epoch_us(cutoff.t) - epoch_us(last_event)) / 1000000.0) AS BIGINT) AS silent_seconds,
+       altitude, lat, lon
+FROM lt, cutoff WHERE last_event < cutoff.t - INTERVAL 60 SECOND"""
+
+AIRSPACE_FROM_MESSAGES_SQL = "WITH " + _ACCEPTED + """,
+win AS (
+  SELECT a.icao, w AS ws
+  FROM acc a, range(CAST(floor(epoch(a.event_time) / 5) * 5 AS BIGINT) - 55,
+                    CAST(floor(epoch(a.event_time) / 5) * 5 AS BIGINT) + 1, 5) t(w)
+)
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 60) * 1000000) AS window_end,
+       list_sort(list(DISTINCT icao)) AS icaos, count(DISTINCT icao) AS n_aircraft, count(*) AS messages
+FROM win GROUP BY ws"""
+
+AIRSPACE_ENTRIES_EXITS_SQL = "WITH " + _MERGED + "," + _snapshots_cte(True) + "," + _AIRSPACE_CTE + """,
+pairs AS (SELECT window_start, unnest(icaos) AS icao FROM air),
+cur AS (SELECT epoch(window_start)::BIGINT AS w, icao FROM pairs),
+prev AS (SELECT epoch(window_start)::BIGINT + 5 AS w, icao FROM pairs),
+steps AS (SELECT w FROM cur UNION SELECT w FROM prev)
+SELECT make_timestamp(s.w * 1000000) AS window_start,
+       COALESCE((SELECT list_sort(list(c.icao)) FROM cur c WHERE c.w = s.w
+                 AND c.icao NOT IN (SELECT p.icao FROM prev p WHERE p.w = s.w)), []::VARCHAR[]) AS entered,
+       COALESCE((SELECT list_sort(list(p.icao)) FROM prev p WHERE p.w = s.w
+                 AND p.icao NOT IN (SELECT c.icao FROM cur c WHERE c.w = s.w)), []::VARCHAR[]) AS exited
+FROM steps s"""
+
+REGISTRY_AS_OF_END_SQL = """
+WITH cutoff AS (SELECT max(kafka_timestamp) AS t FROM adsb_raw),
+c AS (
+  SELECT r.*, row_number() OVER (PARTITION BY icao ORDER BY changed_at DESC, change_id DESC) AS rn
+  FROM registry_changes r, cutoff WHERE r.changed_at <= cutoff.t
+)
+SELECT icao, tailnumber, equipment, 'change' AS source, change_id FROM c WHERE rn = 1
+UNION ALL
+SELECT icao, tailnumber, equipment, 'base', CAST(NULL AS BIGINT) FROM aircraft_registry
+WHERE icao NOT IN (SELECT icao FROM c)"""

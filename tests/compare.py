@@ -16,15 +16,15 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 9))
+        return ("f", float(f"{v:.12g}"))
     if isinstance(v, Decimal):
-        return ("f", round(float(v), 9))
+        return ("f", float(f"{float(v):.12g}"))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
