@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyloom.operators.carry import scan_per_key
 from skyloom.operators.enrich import (MAX_BROADCAST_ROWS, lookup_in_effect, resolve_sticky,
                                       sticky_hit)
+from skyloom.schemas import LATEST_COLUMNS, RECORD_FIELDS
 
 NUMERIC_ATTRIBUTES = ["altitude", "lat", "lon", "speed"]
 TRACK_COLUMNS = ["seq", "kafka_partition", "kafka_offset", "event_time", "icao", "flight",
@@ -81,10 +82,33 @@ def latest_aircraft(arrival: DataFrame, registry: DataFrame, changes: DataFrame,
                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The latest merged, enriched record of each aircraft heard, late messages included."""
     looked = lookup_in_effect(arrival, registry, changes, max_broadcast_rows=max_broadcast_rows)
-    from skyloom.schemas import LATEST_COLUMNS
     return _latest_from_lookups(looked).select(*LATEST_COLUMNS)
 
 
+_FOLD_COLUMNS = ["seq", "icao", "msg_type", "timestamp", "timestamp_verbose", "counter", "set_flight",
+                 "flight", "altitude", "lat", "lon", "speed", "_reg_tail", "_reg_equipment"]
+
+
+def records_as_rows(records: DataFrame, seq) -> DataFrame:
+    """Saved aircraft records as merge input rows placed at ``seq``.
+
+    Every non-null attribute counts as set; the saved tail and equipment act
+    as the row's registry lookup, so known equipment is a sticky hit and a
+    null one leaves the next message to look the registry up again.
+    """
+    seq_col = seq if hasattr(seq, "_jc") else F.lit(seq).cast("bigint")
+    return records.select(
+        seq_col.alias("seq"), "icao", "msg_type", "timestamp", "timestamp_verbose", "counter",
+        F.col("flight").isNotNull().alias("set_flight"), "flight", "altitude", "lat", "lon", "speed",
+        F.col("tail").alias("_reg_tail"), F.col("equipment").alias("_reg_equipment"))
+
+
+def fold_records(saved_rows: DataFrame, looked: DataFrame) -> DataFrame:
+    """Latest record per aircraft after merging looked-up messages over saved records."""
+    both = saved_rows.select(*_FOLD_COLUMNS).unionByName(looked.select(*_FOLD_COLUMNS))
+    return _latest_from_lookups(both)
+
+
 def resume_from_saved_state(arrival: DataFrame, prior: DataFrame, registry: DataFrame,
                             changes: DataFrame,
                             max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -95,16 +119,8 @@ def resume_from_saved_state(arrival: DataFrame, prior: DataFrame, registry: Data
     kept without a lookup when its equipment is known.
     """
     looked = lookup_in_effect(arrival, registry, changes, max_broadcast_rows=max_broadcast_rows)
-    saved = prior.select(
-        F.lit(0).cast("bigint").alias("seq"), "icao", "msg_type", "timestamp", "timestamp_verbose",
-        "counter", F.col("flight").isNotNull().alias("set_flight"), "flight", "altitude", "lat",
-        "lon", "speed", F.col("tail").alias("_reg_tail"),
-        F.col("equipment").alias("_reg_equipment"))
-    cols = saved.columns
-    both = saved.unionByName(looked.select(*cols))
-    latest = _latest_from_lookups(both)
+    latest = fold_records(records_as_rows(prior, 0), looked)
     resumed = prior.select("icao", F.lit(True).alias("resumed"))
-    from skyloom.schemas import RECORD_FIELDS
     return (latest.join(resumed, "icao", "left")
             .withColumn("resumed", F.coalesce("resumed", F.lit(False)))
             .select(*RECORD_FIELDS, "resumed"))

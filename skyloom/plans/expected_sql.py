@@ -552,3 +552,7 @@ SELECT icao, tailnumber, equipment, 'change' AS source, change_id FROM c WHERE r
 UNION ALL
 SELECT icao, tailnumber, equipment, 'base', CAST(NULL AS BIGINT) FROM aircraft_registry
 WHERE icao NOT IN (SELECT icao FROM c)"""
+
+AIRCRAFT_LOOKUP_SQL = ("WITH busiest AS (" + "WITH " + _ACCEPTED + """
+SELECT icao FROM acc GROUP BY icao ORDER BY count(*) DESC, icao LIMIT 1)
+SELECT * FROM (""" + LATEST_AIRCRAFT_SQL + ") la WHERE icao IN (SELECT icao FROM busiest)")
