@@ -5,7 +5,8 @@ that arrived before it, minus the allowed delay. That is a running maximum in
 arrival order across every aircraft. Instead of one ordered window over the
 whole table, it is computed block by block: ``arrival_messages`` already
 carries, for each arrival block, the maximum over all earlier blocks, so each
-block only needs a running maximum over its own rows.
+block only needs a running maximum over its own rows, on the partitioning the
+messages already have.
 """
 
 from __future__ import annotations

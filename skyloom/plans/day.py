@@ -2,9 +2,8 @@
 
 ``FlightDay`` wires the operators together for a folder holding the tables
 ``adsb_raw``, ``aircraft_registry``, ``registry_changes`` and ``prior_state``.
-Stages are built lazily and the arrival-ordered message table is materialised
-once (checkpointed), so every stage of one job reads it instead of re-parsing
-the landed payloads.
+Stages are built lazily; within one job, Spark reuses the single exchange of
+the arrival-ordered messages for every stage that reads them.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ class FlightDay:
 
     Parameters default to the reference behaviour: 5 s snapshots, a 10 s
     out-of-order allowance, a 60 s airspace every 5 s and the ``AE`` prefix.
-    ``blocks`` is the number of arrival blocks (range partitions); by default
-    ``spark.sql.shuffle.partitions``.
+    ``blocks`` is the number of arrival blocks (equal-count ranges of arrival
+    time, one hash partition each); by default ``spark.sql.shuffle.partitions``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, blocks: int | None = None,
@@ -72,7 +71,7 @@ class FlightDay:
 
     @cached_property
     def arrival(self) -> DataFrame:
-        """Typed accepted messages with ``seq``; materialised once."""
+        """Typed accepted messages with ``seq``, partitioned by arrival block."""
         return messages.arrival_messages(self.raw, self.blocks)
 
     @cached_property
@@ -87,7 +86,7 @@ class FlightDay:
 
     def final_watermark(self):
         """Greatest accepted event time minus the allowance, as a Python datetime."""
-        row = self.arrival.agg(F.max("event_time").alias("m")).first()
+        row = self.accepted.agg(F.max("event_time").alias("m")).first()
         if row is None or row["m"] is None:
             return None
         return self.spark.range(1).select(

@@ -65,7 +65,7 @@ def labelled_aircraft(day: FlightDay) -> DataFrame:
 
 
 def fit_model(train: DataFrame, seed: int = 7, trees: int = 40):
-    indexer = StringIndexer(inputCol="equipment_code", outputCol="label", handleInvalid="skip")
+    indexer = StringIndexer(inputCol="equipment_code", outputCol="label", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees,
                                     maxDepth=6, seed=seed)

@@ -3,8 +3,8 @@
 The landing is at-least-once, so a record (topic, partition, offset) can be
 held several times; all copies are identical. Every job starts from the
 distinct records. Jobs that need arrival order get it from ``arrival_messages``:
-one range shuffle on the arrival keys serves both de-duplication (copies share
-their keys, so they land in the same range) and the global ``seq`` numbering.
+one shuffle on the arrival block serves both de-duplication (copies share their
+keys, so they land in the same block) and the global ``seq`` numbering.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.operators.parse import coerced_fields, decode, payload_fields, typed_fields
-from skyloom.operators.sequence import BLOCK, number_blocks, range_blocks
+from skyloom.operators.sequence import BLOCK, number_blocks, partition_by_block
 from skyloom.schemas import ARRIVAL_ORDER, RAW_SCHEMA, RECORD_KEY
 
 KAFKA_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_timestamp"]
@@ -70,16 +70,16 @@ def arrival_messages(raw: DataFrame, blocks: int | None = None,
                      extra_text: tuple[str, ...] = ()) -> DataFrame:
     """Typed accepted messages numbered 1..n in arrival order.
 
-    Adds ``seq`` and ``arrival_block`` (a contiguous seq range), plus per-block
-    event-time maxima (``block_max_event`` and ``block_max_event_before``) that
-    global running computations such as the watermark start from. The result is
-    checkpointed, so downstream jobs can read it several times at the cost of
-    one scan.
+    Adds ``seq`` and ``arrival_block`` (a contiguous seq range) and
+    ``block_max_event_before``, the greatest event time of all earlier blocks,
+    which global running computations such as the watermark start from. The
+    rows stay hash-partitioned by block, so block-keyed steps downstream need
+    no further exchange of the messages.
     """
-    ranged = range_blocks(raw, ARRIVAL_ORDER, blocks)
-    # Copies share every key column, so this needs no further exchange.
-    distinct = ranged.dropDuplicates(RECORD_KEY + ["kafka_timestamp"])
-    cols = [F.col(c) for c in KAFKA_COLUMNS] + typed_fields()
+    ranged = partition_by_block(raw, ARRIVAL_ORDER, blocks)
+    # Copies share every key column and so their block: no further exchange.
+    distinct = ranged.dropDuplicates([BLOCK, *RECORD_KEY, "kafka_timestamp"])
+    cols = [F.col(BLOCK)] + [F.col(c) for c in KAFKA_COLUMNS] + typed_fields()
     cols += [F.col(f"payload.{f}").alias(f"{f}_text") for f in extra_text]
     accepted = decode(distinct).where(F.col("reason").isNull()).select(*cols)
     return number_blocks(accepted, ARRIVAL_ORDER,
@@ -93,9 +93,9 @@ def typed_messages(arrival: DataFrame) -> DataFrame:
 
 def message_source(raw: DataFrame, blocks: int | None = None) -> DataFrame:
     """Every distinct record, numbered 1..n in arrival order; nothing parsed or filtered."""
-    ranged = range_blocks(raw, ARRIVAL_ORDER, blocks)
-    distinct = ranged.dropDuplicates(RECORD_KEY + ["kafka_timestamp"])
-    numbered = number_blocks(distinct.select(*KAFKA_COLUMNS, "value"), ARRIVAL_ORDER)
+    ranged = partition_by_block(raw, ARRIVAL_ORDER, blocks)
+    distinct = ranged.dropDuplicates([BLOCK, *RECORD_KEY, "kafka_timestamp"])
+    numbered = number_blocks(distinct.select(BLOCK, *KAFKA_COLUMNS, "value"), ARRIVAL_ORDER)
     return numbered.select(*KAFKA_COLUMNS, "value", "seq")
 
 

@@ -34,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "skyloom",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        # Joins keyed by (aircraft, arrival block) may reuse the messages' partitioning by block.
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
