@@ -32,10 +32,16 @@ def _keys_required_by_type(msg_type: Column, keys: Column) -> Column:
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Add ``payload`` (struct of the twelve fields as text) and ``reason`` (null when accepted)."""
+    """Add ``payload`` (struct of the twelve fields as text) and ``reason`` (null when accepted).
+
+    The payload is parsed once per record: the parse results come out of a
+    one-row generator, so filters on them are never pushed below it (pushing
+    them would copy both JSON parses into every condition that reads them).
+    """
     keys = F.json_object_keys("value")
     payload = F.from_json("value", PAYLOAD_SCHEMA)
-    out = records.withColumn("_keys", keys).withColumn("payload", payload)
+    parsed = F.inline(F.array(F.struct(keys.alias("_keys"), payload.alias("payload"))))
+    out = records.select("*", parsed)
     msg_type = lenient_int(F.col("payload.msg_type"))
     missing_header = None
     for k in HEADER_KEYS:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyloom.operators.parse import coerced_fields, decode, payload_fields, typed_fields
 from skyloom.operators.sequence import BLOCK, number_blocks, partition_by_block
 from skyloom.schemas import ARRIVAL_ORDER, RAW_SCHEMA, RECORD_KEY
+from skyloom.session import checkpoint_dir
 
 KAFKA_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_timestamp"]
 
@@ -67,7 +68,7 @@ def accepted_messages(raw: DataFrame, extra_text: tuple[str, ...] = ()) -> DataF
 
 
 def arrival_messages(raw: DataFrame, blocks: int | None = None,
-                     extra_text: tuple[str, ...] = ()) -> DataFrame:
+                     extra_text: tuple[str, ...] = (), materialize: bool = True) -> DataFrame:
     """Typed accepted messages numbered 1..n in arrival order.
 
     Adds ``seq`` and ``arrival_block`` (a contiguous seq range) and
@@ -75,6 +76,11 @@ def arrival_messages(raw: DataFrame, blocks: int | None = None,
     which global running computations such as the watermark start from. The
     rows stay hash-partitioned by block, so block-keyed steps downstream need
     no further exchange of the messages.
+
+    With ``materialize`` the typed table is written once to the shared
+    checkpoint folder (keeping its partitioning), so the several branches of a
+    job read narrow typed columns instead of each decoding the JSON payloads
+    again; it also cuts the lineage back to the landed files.
     """
     ranged = partition_by_block(raw, ARRIVAL_ORDER, blocks)
     # Copies share every key column and so their block: no further exchange.
@@ -82,8 +88,12 @@ def arrival_messages(raw: DataFrame, blocks: int | None = None,
     cols = [F.col(BLOCK)] + [F.col(c) for c in KAFKA_COLUMNS] + typed_fields()
     cols += [F.col(f"payload.{f}").alias(f"{f}_text") for f in extra_text]
     accepted = decode(distinct).where(F.col("reason").isNull()).select(*cols)
-    return number_blocks(accepted, ARRIVAL_ORDER,
-                         block_max={"block_max_event": F.col("event_time")})
+    numbered = number_blocks(accepted, ARRIVAL_ORDER,
+                             block_max={"block_max_event": F.col("event_time")})
+    if materialize:
+        checkpoint_dir(raw.sparkSession)
+        numbered = numbered.checkpoint(eager=True)
+    return numbered
 
 
 def typed_messages(arrival: DataFrame) -> DataFrame:
