@@ -19,12 +19,14 @@ _SPACE_CLASS = r"[ \t\n\x0B\f\r]"
 def aircraft_presence(spark: SparkSession, folder: str) -> DataFrame:
     """When each aircraft was first and last heard, by event time and arrival, and how much."""
     acc = FlightDay(spark, folder).accepted
+    # Distinct windows and partitions of one aircraft are bounded by the day's
+    # windows and the topic's partitions, so small sets replace distinct counts.
     return acc.groupBy("icao").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"),
         F.min("kafka_timestamp").alias("first_arrival"), F.max("kafka_timestamp").alias("last_arrival"),
-        F.count_distinct(floor_time("event_time", 5)).alias("windows"),
-        F.count_distinct("kafka_partition").alias("partitions"))
+        F.size(F.collect_set(floor_time("event_time", 5))).cast("bigint").alias("windows"),
+        F.size(F.collect_set("kafka_partition")).cast("bigint").alias("partitions"))
 
 
 def _hourly_counts(acc: DataFrame) -> DataFrame:

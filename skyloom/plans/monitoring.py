@@ -120,11 +120,16 @@ def registry_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Per 5 s window: messages, aircraft, late messages, snapshots and military snapshots."""
+    """Per 5 s window: messages, aircraft, late messages, snapshots and military snapshots.
+
+    Messages are first counted per (window, aircraft), so the distinct-aircraft
+    count is a plain count of those rows: no row expansion for distinct counts.
+    """
     day = FlightDay(spark, folder)
-    per_window = day.flagged.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_distinct("icao").alias("aircraft"),
-        F.count(F.when(F.col("late"), True)).alias("late"))
+    per_pair = day.flagged.groupBy("window_start", "icao").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("late"), True)).alias("_late"))
+    per_window = per_pair.groupBy("window_start").agg(
+        F.sum("_n").alias("messages"), F.count(F.lit(1)).alias("aircraft"), F.sum("_late").alias("late"))
     snaps = day.snapshots().groupBy("window_start").agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.count(F.when(F.col("icao").startswith(MILITARY_PREFIX), True)).alias("military_snapshots"))
@@ -135,16 +140,21 @@ def window_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per event hour: messages, aircraft, military activity, late drops, registered aircraft."""
+    """Per event hour: messages, aircraft, military activity, late drops, registered aircraft.
+
+    Two exact aggregation levels, per (hour, aircraft) then per hour, instead
+    of several distinct counts (which would copy every row once per count).
+    """
     day = FlightDay(spark, folder)
     known = bounded_broadcast(day.registry.select("icao").distinct()
                               .withColumn("_registered", F.lit(True)), day.max_broadcast_rows)
-    rows = day.flagged.join(known, "icao", "left")
+    per_pair = (day.flagged.groupBy(floor_time("event_time", HOUR).alias("hour"), "icao")
+                .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("late"), True)).alias("_late"))
+                .join(known, "icao", "left"))
     military = F.col("icao").startswith(MILITARY_PREFIX)
-    return (rows.groupBy(floor_time("event_time", HOUR).alias("hour"))
-            .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("icao").alias("aircraft"),
-                 F.count(F.when(military, True)).alias("military_messages"),
-                 F.count_distinct(F.when(military, F.col("icao"))).alias("military_aircraft"),
-                 F.count(F.when(F.col("late"), True)).alias("late"),
-                 F.count_distinct(F.when(F.col("_registered"), F.col("icao")))
-                 .alias("registered_aircraft")))
+    return (per_pair.groupBy("hour")
+            .agg(F.sum("_n").alias("messages"), F.count(F.lit(1)).alias("aircraft"),
+                 F.coalesce(F.sum(F.when(military, F.col("_n"))), F.lit(0)).alias("military_messages"),
+                 F.count(F.when(military, True)).alias("military_aircraft"),
+                 F.sum("_late").alias("late"),
+                 F.count(F.when(F.col("_registered"), True)).alias("registered_aircraft")))
