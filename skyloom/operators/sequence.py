@@ -26,6 +26,18 @@ from skyloom.session import shuffle_partitions
 
 BLOCK = "arrival_block"
 _TIME = "_arrival_micros"
+# Rows per arrival block when the block count is derived from the data: each
+# block is sorted by one task, so this bounds a task's sort.
+ROWS_PER_BLOCK = 4_000_000
+
+
+def default_blocks(df: DataFrame) -> int:
+    """Enough blocks for ``ROWS_PER_BLOCK`` rows each, and at least one per shuffle partition.
+
+    Counting a Parquet table reads only file footers.
+    """
+    rows = df.count()
+    return max(shuffle_partitions(df.sparkSession), -(-rows // ROWS_PER_BLOCK), 1)
 
 
 def block_bounds(df: DataFrame, time_col: str, blocks: int) -> list[float]:
@@ -53,7 +65,7 @@ def assign_blocks(df: DataFrame, time_col: str, bounds: list[float]) -> DataFram
 
 def partition_by_block(df: DataFrame, order: list[str], blocks: int | None = None) -> DataFrame:
     """Assign arrival blocks on the leading order column and hash-partition by block (the shuffle)."""
-    n = blocks or shuffle_partitions(df.sparkSession)
+    n = blocks or default_blocks(df)
     bounds = block_bounds(df, order[0], n)
     return assign_blocks(df, order[0], bounds).repartition(n, BLOCK)
 

@@ -26,7 +26,8 @@ class FlightDay:
     Parameters default to the reference behaviour: 5 s snapshots, a 10 s
     out-of-order allowance, a 60 s airspace every 5 s and the ``AE`` prefix.
     ``blocks`` is the number of arrival blocks (equal-count ranges of arrival
-    time, one hash partition each); by default ``spark.sql.shuffle.partitions``.
+    time, one hash partition each); by default one per few million landed rows,
+    and at least ``spark.sql.shuffle.partitions``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, blocks: int | None = None,

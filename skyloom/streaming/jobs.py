@@ -198,10 +198,15 @@ def snapshot_stream(merged: DataFrame, size: int = 5, delay: int = 10) -> DataFr
 
 def start_snapshots(records: DataFrame, registry: DataFrame, changes: DataFrame, table: str,
                     checkpoint: str, trigger: Trigger = Trigger(), size: int = 5,
-                    delay: int = 10) -> StreamingQuery:
-    """Append each aircraft's snapshot to ``table`` once its window closes."""
+                    delay: int = 10, prior: DataFrame | None = None) -> StreamingQuery:
+    """Append each aircraft's snapshot to ``table`` once its window closes.
+
+    ``prior`` (saved aircraft records) seeds the per-aircraft state on the
+    query's first run, so the merge continues from where a previous system
+    stopped.
+    """
     use_rocksdb_state(records.sparkSession)
-    snaps = snapshot_stream(merged_stream(records, registry, changes), size, delay)
+    snaps = snapshot_stream(merged_stream(records, registry, changes, prior), size, delay)
     writer = (snaps.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table))
     return trigger.apply(writer).start()

@@ -137,3 +137,21 @@ def test_latest_and_typed_streams_equal_batch(spark, tmp_path):
     typed = jobs.committed_batches(spark, f"{root}/typed", "typed")
     tcols = ["seq", "kafka_offset", "icao", "msg_type", "altitude", "flight"]
     assert _rows(typed, tcols) == _rows(core.typed_messages(spark, day), tcols)
+
+
+def test_snapshot_stream_starts_from_saved_records(spark, tmp_path):
+    import datetime as dt
+
+    root = str(tmp_path)
+    saved = [("AE0001", "OLD1", "v", 3, None, T - 100, 500, 1000, 10.0, 20.0, 300, "OLDEQ", "OLDT",
+              dt.datetime(2017, 10, 19, 22, 0, tzinfo=dt.timezone.utc))]
+    day = write_day(f"{root}/day", edge_messages(), prior=saved)
+    base, changes = _registry(spark, day)
+    _write_files(f"{root}/landed", [[(1, payload(1, "AE0001", T, 8))],
+                                    [(2, payload(2, "FFFFFF", T + 1000, 8))]])
+    prior = spark.read.parquet(f"{day}/prior_state.parquet")
+    jobs.run_to_end(jobs.start_snapshots(_records(spark, root), base, changes, f"{root}/snaps",
+                                         f"{root}/_ck", prior=prior))
+    row = spark.read.parquet(f"{root}/snaps").where("icao = 'AE0001'").first()
+    assert (row["flight"], row["altitude"], row["lat"], row["speed"], row["equipment"], row["tail"],
+            row["msg_type"]) == ("OLD1", 500, 10.0, 300, "OLDEQ", "OLDT", 8)
