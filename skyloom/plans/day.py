@@ -17,6 +17,7 @@ from skyloom.functions.timeutil import add_seconds
 from skyloom.operators import lateness, tracks, windows
 from skyloom.operators.enrich import MAX_BROADCAST_ROWS
 from skyloom.plans import messages
+from skyloom.schemas import PRIOR_STATE_COLUMNS
 from skyloom.sources import registry as reg
 
 
@@ -61,7 +62,7 @@ class FlightDay:
 
     @cached_property
     def prior(self) -> DataFrame:
-        return self.table("prior_state")
+        return self.table("prior_state").select(*PRIOR_STATE_COLUMNS)
 
     # Messages -------------------------------------------------------------
 

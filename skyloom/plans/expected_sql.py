@@ -156,10 +156,6 @@ snaps AS (
 )"""
 
 
-def _with(*ctes: str) -> str:
-    return "WITH " + ",".join(ctes)
-
-
 PARSE_MESSAGES_SQL = "WITH " + _DECODED + f"""
 SELECT kafka_partition, kafka_offset, kafka_timestamp,
        {', '.join(f't_{f} AS {f}' for f in _FIELDS)}

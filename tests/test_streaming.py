@@ -155,3 +155,27 @@ def test_snapshot_stream_starts_from_saved_records(spark, tmp_path):
     row = spark.read.parquet(f"{root}/snaps").where("icao = 'AE0001'").first()
     assert (row["flight"], row["altitude"], row["lat"], row["speed"], row["equipment"], row["tail"],
             row["msg_type"]) == ("OLD1", 500, 10.0, 300, "OLDEQ", "OLDT", 8)
+
+
+def test_json_lines_stream_reads_only_new_files(spark, tmp_path):
+    from skyloom.streaming import sources as src
+
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    # Made up for the test: a valid payload, an invalid line and an empty line.
+    first = [payload(5, "A1", T, 8), "{not json", ""]
+    (folder / "a.json").write_text("\n".join(first) + "\n")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "_ck")
+
+    def run():
+        q = (src.json_lines_stream(spark, str(folder)).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start())
+        jobs.run_to_end(q)
+        return spark.read.parquet(out)
+
+    got = run().collect()
+    assert sorted((r["value"], r["seq"]) for r in got) == sorted([(first[0], 5), (first[1], None), ("", None)])
+    (folder / "b.json").write_text(payload(6, "A2", T, 8) + "\n")
+    os.utime(folder / "b.json", (2_000_000_000, 2_000_000_000))
+    got = run().collect()
+    assert len(got) == 4 and sorted(r["seq"] for r in got if r["seq"] is not None) == [5, 6]
