@@ -85,7 +85,8 @@ def track_state(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_registry(spark: SparkSession, folder: str) -> DataFrame:
     day = FlightDay(spark, folder)
     merged = tracks.track_state(day.arrival).select(*tracks.TRACK_COLUMNS)
-    return _enrich_registry(merged, day.registry, day.max_broadcast_rows)
+    return _enrich_registry(merged, day.registry, day.max_broadcast_rows).select(
+        *tracks.TRACK_COLUMNS, "equipment", "tail")
 
 
 def enrich_sticky(spark: SparkSession, folder: str) -> DataFrame:
