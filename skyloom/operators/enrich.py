@@ -68,8 +68,9 @@ def resolve_sticky(df: DataFrame) -> DataFrame:
 
 
 def enrich_sticky(rows: DataFrame, registry: DataFrame, changes: DataFrame,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                  partitions: int | None = None) -> DataFrame:
     """Sticky enrichment of arrival-ordered rows (needs ``seq``, ``arrival_block``, ``kafka_timestamp``)."""
     looked = lookup_in_effect(rows, registry, changes, max_broadcast_rows=max_broadcast_rows)
-    scanned = scan_per_key(looked, "icao", first={"_first_hit": sticky_hit()})
+    scanned = scan_per_key(looked, "icao", first={"_first_hit": sticky_hit()}, partitions=partitions)
     return resolve_sticky(scanned)

@@ -37,14 +37,15 @@ def _resolve_attributes(df: DataFrame) -> DataFrame:
             .drop(*[f"_set_{a}" for a in ["flight", *NUMERIC_ATTRIBUTES]]))
 
 
-def track_state(arrival: DataFrame) -> DataFrame:
+def track_state(arrival: DataFrame, partitions: int | None = None) -> DataFrame:
     """One merged row per accepted message (``arrival`` is ``arrival_messages`` output)."""
-    scanned = scan_per_key(arrival, "icao", last=attribute_updates())
+    scanned = scan_per_key(arrival, "icao", last=attribute_updates(), partitions=partitions)
     return _resolve_attributes(scanned)
 
 
 def merged_rows(arrival: DataFrame, registry: DataFrame, changes: DataFrame,
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                partitions: int | None = None) -> DataFrame:
     """Merged and sticky-enriched rows, one per accepted message, in one scan.
 
     Keeps every column of ``arrival`` (lateness flags included) and replaces
@@ -52,7 +53,7 @@ def merged_rows(arrival: DataFrame, registry: DataFrame, changes: DataFrame,
     """
     looked = lookup_in_effect(arrival, registry, changes, max_broadcast_rows=max_broadcast_rows)
     scanned = scan_per_key(looked, "icao", last=attribute_updates(),
-                           first={"_first_hit": sticky_hit()})
+                           first={"_first_hit": sticky_hit()}, partitions=partitions)
     return resolve_sticky(_resolve_attributes(scanned))
 
 

@@ -79,26 +79,28 @@ def registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def track_state(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.track_state(FlightDay(spark, folder).arrival).select(*tracks.TRACK_COLUMNS)
+    day = FlightDay(spark, folder)
+    return tracks.track_state(day.arrival, day.partitions).select(*tracks.TRACK_COLUMNS)
 
 
 def enrich_registry(spark: SparkSession, folder: str) -> DataFrame:
     day = FlightDay(spark, folder)
-    merged = tracks.track_state(day.arrival).select(*tracks.TRACK_COLUMNS)
+    merged = tracks.track_state(day.arrival, day.partitions).select(*tracks.TRACK_COLUMNS)
     return _enrich_registry(merged, day.registry, day.max_broadcast_rows).select(
         *tracks.TRACK_COLUMNS, "equipment", "tail")
 
 
 def enrich_sticky(spark: SparkSession, folder: str) -> DataFrame:
     day = FlightDay(spark, folder)
-    return _enrich_sticky(day.arrival, day.registry, day.changes, day.max_broadcast_rows).select(
+    return _enrich_sticky(day.arrival, day.registry, day.changes, day.max_broadcast_rows,
+                          day.partitions).select(
         "seq", "icao", "kafka_timestamp", "equipment", "tail")
 
 
 def enrichment_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Points where an aircraft's sticky tail or equipment changed, in arrival order."""
     day = FlightDay(spark, folder)
-    rows = _enrich_sticky(day.arrival, day.registry, day.changes, day.max_broadcast_rows)
+    rows = _enrich_sticky(day.arrival, day.registry, day.changes, day.max_broadcast_rows, day.partitions)
     w = Window.partitionBy("icao", "arrival_block").orderBy("seq")
     prev = rows.select(
         "icao", "seq", "arrival_block", "kafka_timestamp", "tail", "equipment",

@@ -2,20 +2,21 @@
 
 ``FlightDay`` wires the operators together for a folder holding the tables
 ``adsb_raw``, ``aircraft_registry``, ``registry_changes`` and ``prior_state``.
-Stages are built lazily; within one job, Spark reuses the single exchange of
-the arrival-ordered messages for every stage that reads them.
+Stages are built lazily. The arrival-ordered typed table is persisted, so the
+branches of a job read it once decoded; ``release()`` drops it when done.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyloom.functions.timeutil import add_seconds
 from skyloom.operators import lateness, tracks, windows
 from skyloom.operators.enrich import MAX_BROADCAST_ROWS
+from skyloom.operators.sequence import default_blocks
 from skyloom.plans import messages
 from skyloom.schemas import PRIOR_STATE_COLUMNS
 from skyloom.sources import registry as reg
@@ -74,7 +75,17 @@ class FlightDay:
     @cached_property
     def arrival(self) -> DataFrame:
         """Typed accepted messages with ``seq``, partitioned by arrival block."""
-        return messages.arrival_messages(self.raw, self.blocks)
+        return messages.arrival_messages(self.raw, self.partitions)
+
+    @cached_property
+    def partitions(self) -> int:
+        """Hash partitions (by arrival block) of the arrival table."""
+        return self.blocks or default_blocks(self.raw)
+
+    def release(self) -> None:
+        """Drop the persisted arrival table (after the jobs that read it have run)."""
+        if "arrival" in self.__dict__:
+            self.arrival.unpersist()
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -84,15 +95,15 @@ class FlightDay:
     @cached_property
     def merged(self) -> DataFrame:
         """Merged, sticky-enriched rows with lateness flags, one per message."""
-        return tracks.merged_rows(self.flagged, self.registry, self.changes, self.max_broadcast_rows)
+        return tracks.merged_rows(self.flagged, self.registry, self.changes, self.max_broadcast_rows,
+                                  self.partitions)
 
     def final_watermark(self):
         """Greatest accepted event time minus the allowance, as a Python datetime."""
         row = self.arrival.agg(F.max("event_time").alias("m")).first()
         if row is None or row["m"] is None:
             return None
-        return self.spark.range(1).select(
-            add_seconds(F.lit(row["m"]), -self.delay).alias("w")).first()["w"]
+        return row["m"] - timedelta(seconds=self.delay)
 
     # Outputs ----------------------------------------------------------------
 

@@ -9,13 +9,13 @@ keys, so they land in the same block) and the global ``seq`` numbering.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.operators.parse import coerced_fields, decode, payload_fields, typed_fields
 from skyloom.operators.sequence import BLOCK, number_blocks, partition_by_block
 from skyloom.schemas import ARRIVAL_ORDER, RAW_SCHEMA, RECORD_KEY
-from skyloom.session import checkpoint_dir
 
 KAFKA_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_timestamp"]
 
@@ -77,10 +77,12 @@ def arrival_messages(raw: DataFrame, blocks: int | None = None,
     rows stay hash-partitioned by block, so block-keyed steps downstream need
     no further exchange of the messages.
 
-    With ``materialize`` the typed table is written once to the shared
-    checkpoint folder (keeping its partitioning), so the several branches of a
-    job read narrow typed columns instead of each decoding the JSON payloads
-    again; it also cuts the lineage back to the landed files.
+    With ``materialize`` the typed table is persisted (memory, spilling to
+    disk) the first time a job runs, so the several branches of a job read
+    narrow typed columns instead of each decoding the JSON payloads again. A
+    persisted table keeps its partitioning by block, so block-keyed steps still
+    need no exchange; partitions lost with an executor are recomputed from the
+    deterministic lineage.
     """
     ranged = partition_by_block(raw, ARRIVAL_ORDER, blocks)
     # Copies share every key column and so their block: no further exchange.
@@ -91,8 +93,7 @@ def arrival_messages(raw: DataFrame, blocks: int | None = None,
     numbered = number_blocks(accepted, ARRIVAL_ORDER,
                              block_max={"block_max_event": F.col("event_time")})
     if materialize:
-        checkpoint_dir(raw.sparkSession)
-        numbered = numbered.checkpoint(eager=True)
+        numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
     return numbered
 
 

@@ -82,10 +82,11 @@ def timestamp_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def out_of_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages older than an earlier-arrived message of the same aircraft."""
-    arrival = FlightDay(spark, folder).arrival
-    scanned = scan_per_key(arrival.select("seq", "icao", "kafka_partition", "timestamp",
-                                          "arrival_block"),
-                           "icao", max_before={"prior_max": F.col("timestamp")})
+    day = FlightDay(spark, folder)
+    scanned = scan_per_key(day.arrival.select("seq", "icao", "kafka_partition", "timestamp",
+                                              "arrival_block"),
+                           "icao", max_before={"prior_max": F.col("timestamp")},
+                           partitions=day.partitions)
     return (scanned.where(F.col("timestamp") < F.col("prior_max"))
             .select("seq", "icao", "kafka_partition", "timestamp", "prior_max",
                     (F.col("prior_max") - F.col("timestamp")).alias("behind_seconds")))
