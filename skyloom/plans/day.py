@@ -25,7 +25,7 @@ from skyloom.sources import registry as reg
 class FlightDay:
     """Batch view of one folder of tables.
 
-    Parameters default to the reference behaviour: 5 s snapshots, a 10 s
+    Parameters default to the classic feed: 5 s snapshots, a 10 s
     out-of-order allowance, a 60 s airspace every 5 s and the ``AE`` prefix.
     ``blocks`` is the number of arrival blocks (equal-count ranges of arrival
     time, one hash partition each); by default one per few million landed rows,
