@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -49,14 +52,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or a directory already set on the
-    SparkContext) and registers it for ``DataFrame.checkpoint``. The jobs never
-    invent a machine-local folder: without the setting they stop with an error.
+    SparkContext) and registers it for ``DataFrame.checkpoint``. Without the
+    setting a session that runs in one local process gets a temporary folder; on a
+    cluster, where executors would not share it, the jobs stop with an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not configured and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        configured = tempfile.mkdtemp(prefix="skyloom-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
