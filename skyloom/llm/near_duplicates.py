@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from skyloom.llm.components import components
@@ -125,9 +126,8 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
            .where("a != b").where(_CAN_LINK).groupBy("a", "b").count())
     chosen = met.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
     inside = members.where("member != group").select(F.col("member").alias("a"), F.col("group").alias("b"))
-    held = written(texts.join(members.select(F.col("member").alias("id")), "id", "left_semi")
-                   .join(shared.select("id").union(inside.select("a")).union(inside.select("b")).distinct(), "id", "left_semi")
-                   .dropDuplicates(["id"]), "candidate-texts")
+    compared = shared.select("id").union(inside.select("a")).union(inside.select("b")).distinct()
+    held = written(texts.join(compared, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
     first = written(linked(chosen.union(inside), held), "links")
     reached = written(components(first), "components")
 
@@ -136,9 +136,11 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     spans = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_places = shared.select("shingle", "id", "size", "at").join(spans.withColumnRenamed("group", "id"), "id")
     unsettled = open_places.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least != most").select("shingle")
-    open_places = written(open_places.join(unsettled, "shingle"), "open-shingles")
-    side = lambda name: open_places.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "size", "at", "low", "high")])
-    apart = "a_id < b_id and not (a_low = a_high and b_low = b_high and a_low = b_low)"
+    # Two groups that also have the shingle before this one in common have met there already.
+    before = F.lag("shingle").over(W.partitionBy("id").orderBy("at")).alias("before")
+    open_places = written(open_places.join(unsettled, "shingle").select("*", before), "open-shingles")
+    side = lambda name: open_places.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "size", "at", "low", "high", "before")])
+    apart = "a_id < b_id and not (a_low = a_high and b_low = b_high and a_low = b_low) and coalesce(a_before != b_before, true)"
     group_pairs = side("a").join(side("b"), "shingle").where(apart).where(_CAN_LINK).select("a_id", "b_id").distinct()
     within = spans.where("low != high").select(F.col("group").alias("a_id"), F.col("group").alias("b_id"))
     member = lambda name: placed.select(F.col("group").alias(f"{name}_id"), F.col("member").alias(name), F.col("component").alias(f"{name}_part"))
