@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch seconds that a timestamp can hold (years 0001 to 9999).
-_MIN_SECONDS = -62135596800
-_MAX_SECONDS = 253402300799
+# Epoch seconds whose microseconds fit in 64 bits, which is all that a timestamp can hold.
+_MOST_SECONDS = 2**63 // 1_000_000 - 1
 
 
 def seconds_to_timestamp(seconds) -> Column:
-    """Epoch seconds as a timestamp; null when the value is outside years 1 to 9999."""
+    """Epoch seconds as a timestamp; null only where a timestamp has no room for it."""
     s = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.when(s.between(_MIN_SECONDS, _MAX_SECONDS), F.timestamp_seconds(s))
+    return F.when(s.between(-_MOST_SECONDS, _MOST_SECONDS), F.timestamp_seconds(s))
 
 
 def floor_time(ts, seconds: int) -> Column:

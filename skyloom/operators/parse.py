@@ -31,6 +31,14 @@ def _keys_required_by_type(msg_type: Column, keys: Column) -> Column:
     return cond.otherwise(F.lit(False))
 
 
+def _as_written(field: str) -> Column:
+    """The field's text; a number with a fraction or exponent as the payload writes it, such as 30.50."""
+    text = F.col(f"payload.{field}")
+    written = F.regexp_extract("value", rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == text.try_cast("double")
+    return F.when(F.col("_fraction") & text.rlike("[.eE]") & same, written).otherwise(text).alias(field)
+
+
 def decode(records: DataFrame) -> DataFrame:
     """Add ``payload`` (struct of the twelve fields as text) and ``reason`` (null when accepted).
 
@@ -40,17 +48,21 @@ def decode(records: DataFrame) -> DataFrame:
     """
     keys = F.json_object_keys("value")
     payload = F.from_json("value", PAYLOAD_SCHEMA)
-    parsed = F.inline(F.array(F.struct(keys.alias("_keys"), payload.alias("payload"))))
+    # The parser stops at the end of the first value; as an array's first item, the whole text must be one value.
+    single = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit(",0]"))) == 2
+    fraction = F.col("value").rlike(r":\s*-?[0-9]+[.eE]")
+    parsed = F.inline(F.array(F.struct(keys.alias("_keys"), payload.alias("payload"), single.alias("_single"), fraction.alias("_fraction"))))
     out = records.select("*", parsed)
+    out = out.withColumn("payload", F.when(F.col("payload").isNotNull(), F.struct(*[_as_written(f) for f in PAYLOAD_SCHEMA.fieldNames()])))
     msg_type = lenient_int(F.col("payload.msg_type"))
     missing_header = None
     for k in HEADER_KEYS:
         m = ~F.array_contains(F.col("_keys"), k)
         missing_header = m if missing_header is None else (missing_header | m)
-    reason = (F.when(F.col("_keys").isNull(), F.lit(MALFORMED))
+    reason = (F.when(F.col("_keys").isNull() | ~F.coalesce("_single", F.lit(False)), F.lit(MALFORMED))
               .when(missing_header | _keys_required_by_type(msg_type, F.col("_keys")), F.lit(MISSING_KEY))
               .when(F.col("payload.icao").isNull(), F.lit(NULL_ICAO)))
-    return out.withColumn("reason", reason).drop("_keys")
+    return out.withColumn("reason", reason).drop("_keys", "_single", "_fraction")
 
 
 def payload_fields() -> list[Column]:

@@ -6,6 +6,8 @@ DataFrame; the arrival-ordered message table is the only materialised stage.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,10 +76,10 @@ def registry_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_as_of(spark: SparkSession, folder: str, at=None) -> DataFrame:
-    """Entries in effect at ``at``; by default the end of the day's message arrivals."""
+    """Entries in effect at ``at``; by default after the last registry write."""
     day = FlightDay(spark, folder)
     if at is None:
-        at = day.raw.agg(F.max("kafka_timestamp")).first()[0]
+        at = day.changes.agg(F.max("changed_at")).first()[0] or datetime(1970, 1, 1)
     return reg.registry_as_of(day.registry, day.changes, at)
 
 

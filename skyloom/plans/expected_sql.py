@@ -539,10 +539,9 @@ SELECT make_timestamp(s.w * 1000000) AS window_start,
 FROM steps s"""
 
 REGISTRY_AS_OF_END_SQL = """
-WITH cutoff AS (SELECT max(kafka_timestamp) AS t FROM adsb_raw),
-c AS (
+WITH c AS (
   SELECT r.*, row_number() OVER (PARTITION BY icao ORDER BY changed_at DESC, change_id DESC) AS rn
-  FROM registry_changes r, cutoff WHERE r.changed_at <= cutoff.t
+  FROM registry_changes r
 )
 SELECT icao, tailnumber, equipment, 'change' AS source, change_id FROM c WHERE rn = 1
 UNION ALL

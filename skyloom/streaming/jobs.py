@@ -20,12 +20,12 @@ left off without loss or repeats. Outputs go to folders given by the caller.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from skyloom.functions.report import airspace_line, snapshot_line
 from skyloom.operators import tracks
@@ -34,12 +34,17 @@ from skyloom.operators.parse import decode, typed_fields
 from skyloom.operators.sequence import with_arrival_seq
 from skyloom.operators.windows import AIRSPACE_KEY, MILITARY_PREFIX, check_window_multiples
 from skyloom.plans.messages import KAFKA_COLUMNS, TYPED_COLUMNS
+from skyloom.plans.runs import read_or_none
 from skyloom.session import use_rocksdb_state
 from skyloom.schemas import (AIRSPACE_SCHEMA, ARRIVAL_ORDER, LATEST_COLUMNS, RECORD_KEY,
                              SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA)
 from skyloom.streaming.state import MERGED_SCHEMA, AircraftMerge
 
 
+# A table as it was when the query started, or a function that reads it anew for every micro-batch.
+Table = DataFrame | Callable[[], DataFrame]
+
+
 @dataclass
 class Trigger:
     """How often a query runs: ``available_now`` processes what exists, then stops."""
@@ -52,12 +57,8 @@ class Trigger:
         return writer.trigger(availableNow=True)
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+def _now(table: Table) -> DataFrame:
+    return table() if callable(table) else table
 
 
 class BatchLog:
@@ -73,7 +74,7 @@ class BatchLog:
         self.path = f"{root.rstrip('/')}/_batches"
 
     def committed(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.path)
+        return read_or_none(self.spark, self.path)
 
     def before(self, batch_id: int) -> dict:
         """The latest committed record of a batch before ``batch_id`` (empty when none)."""
@@ -97,7 +98,7 @@ def write_batch_partition(df: DataFrame, path: str, partition: str = "batch_id")
 
 def committed_batches(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame | None:
     """Rows of ``table`` written by committed batches only."""
-    data = _read_or_none(spark, f"{root.rstrip('/')}/{table}", schema)
+    data = read_or_none(spark, f"{root.rstrip('/')}/{table}", schema)
     log = BatchLog(spark, root).committed()
     if data is None or log is None:
         return data
@@ -126,6 +127,7 @@ def start_typed_messages(records: DataFrame, out_dir: str, checkpoint: str,
     log = BatchLog(spark, out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         base = int(log.before(batch_id).get("accepted_total") or 0)
         accepted = batch.where(F.col("reason").isNull()).select(
             *[F.col(c) for c in KAFKA_COLUMNS], *typed_fields())
@@ -136,8 +138,8 @@ def start_typed_messages(records: DataFrame, out_dir: str, checkpoint: str,
         rejects = (batch.where(F.col("reason").isNotNull())
                    .select(*KAFKA_COLUMNS, "value", "reason").withColumn("batch_id", F.lit(batch_id)))
         write_batch_partition(rejects, f"{out_dir}/rejects")
-        count = spark.read.parquet(f"{out_dir}/typed").where(F.col("batch_id") == batch_id).count()
-        log.commit(batch_id, accepted_total=base + count)
+        log.commit(batch_id, accepted_total=base + accepted.count())
+        batch.unpersist()
 
     writer = (decoded_stream(records).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -151,13 +153,14 @@ def start_numbered_records(records: DataFrame, out_dir: str, checkpoint: str,
     log = BatchLog(spark, out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         base = int(log.before(batch_id).get("records_total") or 0)
         numbered = with_arrival_seq(batch.select(*KAFKA_COLUMNS, "value"), ARRIVAL_ORDER, blocks=blocks)
         out = (numbered.withColumn("seq", F.col("seq") + F.lit(base))
                .select(*KAFKA_COLUMNS, "value", "seq").withColumn("batch_id", F.lit(batch_id)))
         write_batch_partition(out, f"{out_dir}/records")
-        count = spark.read.parquet(f"{out_dir}/records").where(F.col("batch_id") == batch_id).count()
-        log.commit(batch_id, records_total=base + count)
+        log.commit(batch_id, records_total=base + batch.count())
+        batch.unpersist()
 
     writer = (records.dropDuplicates(RECORD_KEY).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -257,7 +260,7 @@ def start_current_airspace(spark: SparkSession, airspace_table: str, table: str,
         latest = batch.orderBy(F.desc("window_end")).limit(1).first()
         if latest is None:
             return
-        current = _read_or_none(spark, table)
+        current = read_or_none(spark, table)
         if current is not None:
             held = current.orderBy(F.desc("window_end")).limit(1).first()
             if held is not None and held["window_end"] >= latest["window_end"]:
@@ -277,37 +280,39 @@ def read_current_airspace(spark: SparkSession, table: str) -> DataFrame:
 
 # Latest aircraft ------------------------------------------------------------
 
-def start_latest_aircraft(records: DataFrame, registry: DataFrame, changes: DataFrame, out_dir: str,
+def start_latest_aircraft(records: DataFrame, registry: Table, changes: Table, out_dir: str,
                           checkpoint: str, trigger: Trigger = Trigger(), blocks: int | None = None,
                           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> StreamingQuery:
     """Upsert one row per aircraft after each micro-batch (``latest`` table, one version per batch).
 
     Each batch's messages are merged over the previous version's records,
     which act as the rows before them, so carried attributes and sticky
-    equipment survive batch boundaries and restarts.
+    equipment survive batch boundaries and restarts. Given as functions,
+    ``registry`` and ``changes`` are read again for every batch, so registry
+    writes that land while the query runs apply to the messages after them.
     """
     spark = records.sparkSession
     log = BatchLog(spark, out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         before = log.before(batch_id)
         base = int(before.get("accepted_total") or 0)
         accepted = batch.where(F.col("reason").isNull()).select(
             *[F.col(c) for c in KAFKA_COLUMNS], *typed_fields())
         numbered = with_arrival_seq(accepted, ARRIVAL_ORDER, blocks=blocks)
         numbered = numbered.withColumn("seq", F.col("seq") + F.lit(base))
-        looked = lookup_in_effect(numbered, registry, changes, max_broadcast_rows=max_broadcast_rows)
-        count = looked.count()
-        prev_id = before.get("batch_id")
-        if prev_id is not None:
-            prev = (spark.read.parquet(f"{out_dir}/latest").where(F.col("batch_id") == prev_id)
-                    .drop("batch_id"))
+        looked = lookup_in_effect(numbered, _now(registry), _now(changes), max_broadcast_rows=max_broadcast_rows)
+        written = read_or_none(spark, f"{out_dir}/latest")  # none until a batch has had an accepted message
+        if before and written is not None:
+            prev = written.where(F.col("batch_id") == before["batch_id"]).drop("batch_id")
             latest = tracks.fold_records(tracks.records_as_rows(prev, F.col("last_seq")), looked)
         else:
             latest = tracks.fold_records(looked.limit(0), looked)
         out = latest.select(*LATEST_COLUMNS).withColumn("batch_id", F.lit(batch_id))
         write_batch_partition(out, f"{out_dir}/latest")
-        log.commit(batch_id, accepted_total=base + count)
+        log.commit(batch_id, accepted_total=base + accepted.count())
+        batch.unpersist()
 
     writer = (decoded_stream(records).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))

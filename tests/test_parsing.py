@@ -74,3 +74,25 @@ def test_text_fields_keep_their_text(spark, broken_day):
     assert rows["A7"]["altitude"] == " 12000.7 "
     assert rows["A9"]["timestamp"] == str(T)
     assert rows["A4"]["altitude"] is None
+
+
+def test_only_whole_json_values_are_accepted(spark, tmp_path):
+    good = payload(1, "B1", T, 8)
+    # Made up for the test: text after a complete object.
+    day = write_day(str(tmp_path), [good, good + " trailing", good + good, good + ",", "  " + good + "\n"])
+    assert core.parse_messages(spark, day).count() == 2
+    assert [r["reason"] for r in core.message_rejects(spark, day).collect()] == ["malformed"] * 3
+
+
+def test_numbers_keep_their_text_and_are_cut_not_rounded(spark, tmp_path):
+    raw = payload(1, "B1", T, 3, altitude="ALT", lat="LAT", lon="1.50")
+    raw = raw.replace('"ALT"', "11.9999999999").replace('"LAT"', "30.50")
+    day = write_day(str(tmp_path), [raw, payload(2, "B2", T, 5, altitude="-11.9999999999"), payload(3, "B3", T, 5, altitude="1.2e3"),
+                                    payload(4, "B4", T, 4, speed="NaN"), payload(5, "B5", T * 1000, 8)])
+    text = {r["icao"]: r for r in core.parse_messages(spark, day).collect()}
+    assert (text["B1"]["lat"], text["B1"]["lon"], text["B1"]["altitude"]) == ("30.50", "1.50", "11.9999999999")
+    rows = {r["icao"]: r for r in core.route_by_msg_type(spark, day).select("icao", "altitude", "speed", "lat").collect()}
+    assert [rows[k]["altitude"] for k in ("B1", "B2", "B3")] == [11, -11, 1200]
+    assert rows["B4"]["speed"] == 0 and rows["B1"]["lat"] == 30.5
+    seconds = core.event_time(spark, day).selectExpr("icao", "unix_seconds(event_time) AS s").where("icao = 'B5'").first()["s"]
+    assert seconds == T * 1000

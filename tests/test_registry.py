@@ -105,3 +105,10 @@ def test_resume_from_saved_state(spark, registry_day):
     assert (gone["flight"], gone["speed"], gone["equipment"], gone["resumed"]) == ("GONE", 250, "C17", True)
     assert rows["AAA005"]["resumed"] is False
     assert core.latest_aircraft(spark, registry_day).count() == 5 and len(rows) == 6
+
+
+def test_upsert_job_can_run_again(spark, sf_small, tmp_path):
+    from skyloom.plans.registry_jobs import registry_upsert_job
+
+    first, second = (registry_upsert_job(spark, sf_small, str(tmp_path / "registry")) for _ in range(2))
+    assert first.count() > 0 and first.exceptAll(second).count() == 0 == second.exceptAll(first).count()

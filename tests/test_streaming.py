@@ -179,3 +179,36 @@ def test_json_lines_stream_reads_only_new_files(spark, tmp_path):
     os.utime(folder / "b.json", (2_000_000_000, 2_000_000_000))
     got = run().collect()
     assert len(got) == 4 and sorted(r["seq"] for r in got if r["seq"] is not None) == [5, 6]
+
+
+def test_first_batch_without_accepted_messages(spark, tmp_path):
+    root = str(tmp_path)
+    day = write_day(f"{root}/day", edge_messages())
+    base, changes = _registry(spark, day)
+    # Made up for the test: a broken record starts the topic.
+    _write_files(f"{root}/landed", [[(1, "{broken")], [(2, payload(2, "C1", T, 4, speed="7"))]])
+    jobs.run_to_end([jobs.start_typed_messages(_records(spark, root), f"{root}/out", f"{root}/_ck/typed"),
+                     jobs.start_numbered_records(_records(spark, root), f"{root}/all", f"{root}/_ck/all"),
+                     jobs.start_latest_aircraft(_records(spark, root), base, changes, f"{root}/last", f"{root}/_ck/last")])
+    assert [(r["icao"], r["seq"]) for r in jobs.committed_batches(spark, f"{root}/out", "typed").collect()] == [("C1", 1)]
+    assert jobs.committed_batches(spark, f"{root}/out", "rejects").count() == 1
+    assert jobs.committed_batches(spark, f"{root}/all", "records").count() == 2
+    assert [r["speed"] for r in jobs.read_latest_aircraft(spark, f"{root}/last").collect()] == [7]
+
+
+def test_registry_write_during_the_stream_reaches_later_messages(spark, tmp_path):
+    root = str(tmp_path)
+    _write_files(f"{root}/landed", [[(1, payload(1, "C1", T, 4, speed="1"))], [(2, payload(2, "C1", T + 1, 4, speed="2"))]])
+    schema = "change_id long, icao string, tailnumber string, equipment string, changed_at timestamp"
+    base = spark.createDataFrame([], "icao string, tailnumber string, equipment string")
+    reads = []
+
+    def changes():
+        """The table as it lies at this moment; a write lands after the first batch has read it."""
+        reads.append(1)
+        rows = [(1, "C1", "N1", "B738", ARRIVAL)] if len(reads) > 1 else []
+        return spark.createDataFrame(rows, schema)
+
+    jobs.run_to_end(jobs.start_latest_aircraft(_records(spark, root), lambda: base, changes, f"{root}/last", f"{root}/_ck"))
+    latest = jobs.read_latest_aircraft(spark, f"{root}/last").first()
+    assert len(reads) == 2 and (latest["speed"], latest["equipment"]) == (2, "B738")
