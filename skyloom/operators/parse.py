@@ -31,30 +31,35 @@ def _keys_required_by_type(msg_type: Column, keys: Column) -> Column:
     return cond.otherwise(F.lit(False))
 
 
-def _as_written(field: str) -> Column:
-    """The field's text; a number with a fraction or exponent as the payload writes it, such as 30.50."""
-    text = F.col(f"payload.{field}")
-    written = F.regexp_extract("value", rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = written.try_cast("double") == text.try_cast("double")
-    return F.when(F.col("_fraction") & text.rlike("[.eE]") & same, written).otherwise(text).alias(field)
+def _numbers_as_text(value: Column) -> Column:
+    """The payload with its fields' numbers quoted where one has a fraction or exponent.
+
+    The parser would write such a number anew, 30.50 as 30.5; a quoted one keeps its text.
+    """
+    fields = "|".join(MESSAGE_FIELDS)
+    quoted = F.regexp_replace(value, rf'((?<!\\)"(?:{fields})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    return F.when(value.rlike(r":\s*-?[0-9]+[.eE]"), quoted).otherwise(value)
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Add ``payload`` (struct of the twelve fields as text) and ``reason`` (null when accepted).
+    """Add ``payload`` (struct of the twelve fields as text), ``type_number`` (its message type) and
+    ``reason`` (null when accepted).
 
     The payload is parsed once per record: the parse results come out of a
     one-row generator, so filters on them are never pushed below it (pushing
     them would copy both JSON parses into every condition that reads them).
     """
     keys = F.json_object_keys("value")
-    payload = F.from_json("value", PAYLOAD_SCHEMA)
-    # The parser stops at the end of the first value; as an array's first item, the whole text must be one value.
-    single = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit(",0]"))) == 2
-    fraction = F.col("value").rlike(r":\s*-?[0-9]+[.eE]")
-    parsed = F.inline(F.array(F.struct(keys.alias("_keys"), payload.alias("payload"), single.alias("_single"), fraction.alias("_fraction"))))
+    payload = F.from_json(_numbers_as_text(F.col("value")), PAYLOAD_SCHEMA)
+    # The parser stops at the end of the first value. With one pair of braces nothing can follow it;
+    # otherwise the text, as an array's first item, must be one value.
+    flat = F.col("value").rlike(r"^\s*\{[^{}]*+\}\s*$")
+    single = flat | (F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit(",0]"))) == 2)
+    parsed = F.inline(F.array(F.struct(keys.alias("_keys"), payload.alias("payload"), single.alias("_single"))))
     out = records.select("*", parsed)
-    out = out.withColumn("payload", F.when(F.col("payload").isNotNull(), F.struct(*[_as_written(f) for f in PAYLOAD_SCHEMA.fieldNames()])))
-    msg_type = lenient_int(F.col("payload.msg_type"))
+    # Read once here: every rule about owned fields asks for it.
+    out = out.select("*", F.inline(F.array(F.struct(lenient_int(F.col("payload.msg_type")).alias("type_number")))))
+    msg_type = F.col("type_number")
     missing_header = None
     for k in HEADER_KEYS:
         m = ~F.array_contains(F.col("_keys"), k)
@@ -62,7 +67,7 @@ def decode(records: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_keys").isNull() | ~F.coalesce("_single", F.lit(False)), F.lit(MALFORMED))
               .when(missing_header | _keys_required_by_type(msg_type, F.col("_keys")), F.lit(MISSING_KEY))
               .when(F.col("payload.icao").isNull(), F.lit(NULL_ICAO)))
-    return out.withColumn("reason", reason).drop("_keys", "_single", "_fraction")
+    return out.withColumn("reason", reason).drop("_keys", "_single")
 
 
 def payload_fields() -> list[Column]:
@@ -91,7 +96,7 @@ def typed_fields() -> list[Column]:
     ``set_flight`` is true for call-sign messages, whose flight may be null.
     """
     p = _p
-    msg_type = lenient_int(p("msg_type"))
+    msg_type = F.col("type_number")
 
     def owns(field: str) -> Column:
         return _owns(msg_type, field)
@@ -120,7 +125,7 @@ def coerced_fields() -> list[Column]:
         p("icao").alias("icao"),
         p("flight").alias("flight"),
         p("timestamp_verbose").alias("timestamp_verbose"),
-        lenient_int(p("msg_type")).alias("msg_type"),
+        F.col("type_number").alias("msg_type"),
         lenient_long(p("timestamp")).alias("timestamp"),
         lenient_long(p("counter")).alias("counter"),
         lenient_int(p("altitude")).alias("altitude"),
