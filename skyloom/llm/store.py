@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.plans.runs import run_folder
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back, which cuts its lineage and survives lost executors."""
+    """Write ``df`` once and read it back, which cuts its lineage and survives lost executors.
+
+    The shuffle files of the write are freed as soon as the table stands, so a long job holds those of one step only.
+    """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
