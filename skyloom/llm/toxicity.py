@@ -96,6 +96,15 @@ _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLASSES = {w: s for s, words in (("P", TARGETS), ("N", NEGATIONS), ("S", SPEECH)) for w in words.split()}
 
 
+def _any_of(words: set[str]) -> str:
+    """A pattern for the longest of ``words`` at a place; it reads a beginning that they share once."""
+    rests: dict[str, set[str]] = {}
+    for word in words - {""}:
+        rests.setdefault(word[0], set()).add(word[1:])
+    branches = "|".join(re.escape(first) + _any_of(rest) for first, rest in sorted(rests.items()))
+    return f"(?:{branches})" + "?" * ("" in words) if rests else ""
+
+
 @dataclass
 class Grammar:
     """Insult stems and the weights of patterns; scores texts."""
@@ -104,11 +113,10 @@ class Grammar:
     weights: tuple[float, ...] = (BIAS, *WEIGHTS.values())
 
     def __post_init__(self):
-        either = lambda words: "|".join(map(re.escape, sorted(words, key=len, reverse=True)))
         self.threats = frozenset(THREATS.split())
         firsts = "".join(re.escape(c) for c in sorted({w[0] for w in (*self.stems, *self.threats)}))
-        self.loaded = re.compile(rf"\b(?=[{firsts}])(?:(?:{either(self.stems)})|(?:{either(self.threats)})\b)")
-        self.insult = re.compile(either(self.stems))
+        self.loaded = re.compile(rf"\b(?=[{firsts}])(?:{_any_of(set(self.stems))}|{_any_of(set(self.threats))}\b)")
+        self.insult = re.compile(_any_of(set(self.stems)))
 
     def patterns(self, text: str) -> tuple[int, ...]:
         """How often each pattern occurs, up to MOST, in PATTERNS' order."""

@@ -113,6 +113,15 @@ def test_grammar_weighs_clauses():
     assert plain.patterns("word " * 50_000 + "you moron " * 9)[toxicity.PATTERNS.index("D")] == toxicity.MOST
 
 
+def test_stem_pattern_finds_the_longest_stem():
+    stems = ("ab", "abcd", "abx", "b.c", "é")
+    grammar = toxicity.Grammar(stems)
+    for word in ("ab", "abc", "abcde", "abxy", "b.cd", "bxc", "a", "él", ""):
+        longest = max((s for s in stems if word.startswith(s)), key=len, default=None)
+        found = grammar.insult.match(word)
+        assert (found and found[0]) == longest
+
+
 def test_toxicity_of_held_out_documents(spark, sf_small):
     folder = sf_small.replace("sf0.001", "sf0.01")
     scored = toxicity.document_toxicity(spark, folder)
