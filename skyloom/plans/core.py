@@ -199,7 +199,7 @@ def airspace(spark: SparkSession, folder: str) -> DataFrame:
 def military_airspace(spark: SparkSession, folder: str) -> DataFrame:
     """The airspace sets restricted to military-prefixed aircraft."""
     day = FlightDay(spark, folder)
-    return day.airspace(day.military())
+    return day.airspace(windows.military_filter(day.snapshot_keys, day.prefix))
 
 
 def airspace_entries_exits(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,8 +113,13 @@ class FlightDay:
     def military(self) -> DataFrame:
         return windows.military_filter(self.snapshots(), self.prefix)
 
+    @cached_property
+    def snapshot_keys(self) -> DataFrame:
+        """(icao, window_start) of every snapshot, without merging or looking up its record."""
+        return self.flagged.where(~F.col("late")).select("icao", "window_start").distinct()
+
     def airspace(self, snaps: DataFrame | None = None) -> DataFrame:
-        snaps = self.snapshots() if snaps is None else snaps
+        snaps = self.snapshot_keys if snaps is None else snaps
         return windows.airspace(snaps, self.airspace_size, self.airspace_slide, self.size)
 
     def latest(self) -> DataFrame:
