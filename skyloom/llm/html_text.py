@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -33,37 +34,89 @@ CLOSES_PARAGRAPH = frozenset("""address article aside blockquote center details
     footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul""".split())
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                  "th": {"td", "th"}, "option": {"option"}}
-OTHER_TAGS = frozenset("head nav footer aside form button select menu dialog object canvas audio video map".split())
+OTHER_TAGS = frozenset("head nav footer aside button select menu dialog object canvas audio video map".split())
 OTHER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar form".split())
 OTHER_NAMES = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar
     menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments respond replies disqus discussion cookie
     cookies consent notice notices gdpr newsletter subscribe subscription signup login popup modal overlay share sharing social
     related recommended toolbar pagination pager widget copyright skip""".split())
 PAGE_NAMES = frozenset("site page top global main".split())
+# Sections whose entries are often articles themselves, and those whose h1 is the site's name.
+LIST_NAMES = frozenset("comment comments respond replies disqus discussion related recommended".split())
+SITE_NAMES = frozenset("header masthead nav navbar navigation menu".split())
 LEAST_PARAGRAPH = 25
 
 
 def _other(tag: str, names: dict[str, str], inside_article: bool) -> bool:
-    """Whether an element holds something other than the page's article."""
-    if tag in OTHER_TAGS or names.get("role", "").lower() in OTHER_ROLES or tag == "header" and not inside_article:
-        return True
+    """Whether an element's tag or role says that it holds something other than the page's article."""
+    return tag in OTHER_TAGS or names.get("role", "").lower() in OTHER_ROLES or tag == "header" and not inside_article
+
+
+def _other_names(tag: str, names: dict[str, str], inside_article: bool) -> set[str]:
+    """The words in an element's class and id, if they sound like something other than the page's article."""
     if tag in ("article", "main"):
-        return False
-    words = {w.lower() for n in ("class", "id") for w in _WORD.findall(names.get(n, ""))}
-    return bool(words & OTHER_NAMES) or "header" in words and bool(words & PAGE_NAMES)
+        return set()
+    labels = " ".join(names.get(n, "") for n in ("class", "id"))
+    words = {w.lower() for w in _WORD.findall(labels)}
+    other = words & OTHER_NAMES
+    # Page builders call each part of an article a widget, with their own name before the word.
+    if other == {"widget"} and (inside_article or not any(w.lower().startswith("widget") for w in labels.split())):
+        return set()
+    return words if other or "header" in words and words & PAGE_NAMES else set()
+
+
+@dataclass
+class _Doubtful:
+    """An element that sounds like other content, and what it holds; ``own`` leaves out doubtful elements inside it."""
+
+    above: int
+    words: set[str]
+    holds: set[str] = field(default_factory=set)
+    own: set[str] = field(default_factory=set)
+    length: int = 0
+    own_length: int = 0
+
+
+def _layout(doubtful: list[_Doubtful], marks: set[str], length: int) -> set[int]:
+    """The doubtful elements that are layout around the page's article.
+
+    ``marks`` (main, article, h1) and ``length`` say what the page has outside all of them. An element
+    around the main element is layout, and so is one around an article or h1 if the page has more text
+    in it than elsewhere, or no other h1.
+    """
+    for e in reversed(doubtful):
+        e.length += e.own_length
+        if e.above >= 0:
+            doubtful[e.above].length += e.length
+    found = {-1}
+    for i in sorted(range(len(doubtful)), key=lambda i: -doubtful[i].length):
+        e = doubtful[i]
+        more = e.length > length
+        if e.words & LIST_NAMES:
+            layout = more and e.holds and not marks
+        elif more:
+            layout = e.holds or not marks and e.words & {"sidebar", "widget"}
+        else:
+            layout = "h1" in e.holds - marks and not e.words & SITE_NAMES
+        if e.above in found and (layout or "main" in e.holds):
+            found.add(i)
+            marks, length = marks | e.own, length + e.own_length
+    return found
 
 
 def blocks(html: str) -> list[tuple[str, str]]:
     """(path, text) of each block outside menus and the like, in page order; white space made single spaces."""
-    out: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, is other content, is inside an article
+    out: list[tuple[str, str, int]] = []
+    stack: list[tuple[str, str, bool, bool, int]] = []  # tag, path, is other content, is inside an article, doubtful element around it
     pieces: list[str] = []
+    doubtful: list[_Doubtful] = []
+    marks: set[str] = set()
 
     def flush() -> None:
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                out.append((stack[-1][1] if stack else "body", text))
+                out.append((stack[-1][1], text, stack[-1][4]) if stack else ("body", text, -1))
             pieces.clear()
 
     def close(tags: set[str] | frozenset[str], until: frozenset[str] = frozenset()) -> None:
@@ -115,8 +168,9 @@ def blocks(html: str) -> list[tuple[str, str]]:
             continue
         if tag in ("span", "small") and not closing:
             names = {n.lower(): a or b or c for n, a, b, c in _NAMES.findall(m[3])}
-            if _other(tag, names, True):
-                stack.append((tag, stack[-1][1] if stack else "body", True, bool(stack) and stack[-1][3]))
+            if _other(tag, names, True) or _other_names(tag, names, True):
+                above = stack[-1] if stack else ("", "body", False, False, -1)
+                stack.append((tag, above[1], True, *above[3:]))
             continue
         if tag not in INLINE_TAGS:
             flush()
@@ -130,11 +184,28 @@ def blocks(html: str) -> list[tuple[str, str]]:
         if tag in CLOSES_ITSELF:
             close(CLOSES_ITSELF[tag], frozenset(("ul", "ol", "dl", "table", "select")))
         names = {n.lower(): a or b or c for n, a, b, c in _NAMES.findall(m[3])} if "=" in m[3] else {}
-        above = stack[-1] if stack else ("", "body", False, False)
-        label = ".".join([tag, *sorted(_NUMBER.sub("#", names.get("class", "")).split())])
-        stack.append((tag, f"{above[1]}/{label}", above[2] or _other(tag, names, above[3]), above[3] or tag in ("article", "main")))
+        above = stack[-1] if stack else ("", "body", False, False, -1)
+        label = ".".join([tag, *sorted(_NUMBER.sub("#", names.get("class", "").replace("/", "-")).split())])
+        other, around = above[2] or _other(tag, names, above[3]), above[4]
+        if not other:
+            if tag in ("main", "article", "h1"):
+                (doubtful[around].own if around >= 0 else marks).add(tag)
+                holder = around
+                while holder >= 0 and tag not in doubtful[holder].holds:
+                    doubtful[holder].holds.add(tag)
+                    holder = doubtful[holder].above
+            elif tag == "form" or names and _other_names(tag, names, above[3]):
+                doubtful.append(_Doubtful(around, _other_names(tag, names, above[3])))
+                around = len(doubtful) - 1
+        stack.append((tag, f"{above[1]}/{label}", other, above[3] or tag in ("article", "main"), around))
     flush()
-    return out
+    if not doubtful:
+        return [(path, text) for path, text, _ in out]
+    for _, text, around in out:
+        if around >= 0:
+            doubtful[around].own_length += len(text)
+    kept = _layout(doubtful, marks, sum(len(text) for _, text, around in out if around < 0))
+    return [(path, text) for path, text, around in out if around in kept]
 
 
 def best_container(found: list[tuple[str, str]]) -> str | None:

@@ -152,6 +152,24 @@ def test_main_text_and_votes(spark):
     assert html_text.extract_pages(pages.limit(0)).count() == 0
 
 
+LONG = "A sentence of the article, with a comma, that is long enough to count as running text. "
+OTHER = '<div class="sidebar"><article><h2>Card</h2><p>Another article is announced in this box.</p></article></div>'
+REPLIES = '<div id="comments"><article class="comment"><p>A reader says that this is quite a long comment, with commas.</p></article></div>'
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content-sidebar-wrap"><main><h1>Title</h1><p>%s</p>%s</main></div>',
+    '<div class="has-sidebar comments-open"><article><h1>Title</h1><p>%s</p></article>%s</div>',
+    '<div class="site has-sidebar"><div class="with-nav"><div class="post"><h1>Title</h1><p>%s</p></div></div>%s</div>',
+    '<form id="page-form"><div class="post"><h1>Title</h1><p>%s</p></div>%s</form>',
+    '<div class="elementor-widget"><div class="elementor-widget-container"><h1>Title</h1><p>%s</p></div></div>%s',
+])
+def test_layout_around_an_article_is_not_a_sidebar(wrapper):
+    for others in ("", OTHER + REPLIES):
+        found = html_text.blocks("<body><div>Logo</div>" + wrapper % (LONG * 3, others) + others)
+        assert [t for _, t in found] == ["Logo", "Title", (LONG * 3).strip()]
+
+
 def test_pages_hold_only_their_article(spark, sf_small):
     from html import unescape
 
