@@ -1,13 +1,14 @@
 """Main text of web pages, by the places on which a host's pages agree.
 
 Pages of one host share templates. Each page scores its own containers by the running
-text in them and names the best one by its path of tags and classes, with numbers
-generalised. The pages of a host vote, and every page is then read at the winning path;
+text in them and names the best one, widened to the whole article, by its path of tags
+and classes, with numbers generalised. The pages of a host vote, and every page is then read at the winning path;
 a page without it, or without text there, is read at its own best path.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -221,6 +222,33 @@ def best_container(found: list[tuple[str, str]]) -> str | None:
     return max(scores, key=lambda p: (scores[p], len(p), p)) if scores else None
 
 
+def _enclosing(path: str, tag: str) -> str | None:
+    """The outermost container on ``path`` with this tag."""
+    m = re.match(rf"(?:[^/]+/)*?{tag}(?:\.[^/]*)?(?=/|$)", path)
+    return m and m[0]
+
+
+def whole_article(found: list[tuple[str, str]], path: str | None) -> str | None:
+    """``path`` widened to the container of the whole article that it is part of.
+
+    That is the article element, or the main element if only that holds the headline. On a page without
+    them it is the lowest container of the text and the nearest headline, or, without a headline, of all running
+    text short of the body.
+    """
+    if path is None:
+        return None
+    headlines = [p for p, _ in found if re.search(r"/h1(?:\.[^/]*)?$", p)]
+    article, main = _enclosing(path, "article"), _enclosing(path, "main")
+    if article or main:
+        inside = lambda top: any(p.startswith(f"{top}/") for p in headlines)
+        return main if not article or main and inside(main) and not inside(article) else article
+    parts = path.split("/")
+    shared = lambda places: os.path.commonprefix([parts, *(p.split("/") for p in places)])
+    if headlines:
+        return "/".join(max((shared([p]) for p in headlines), key=len))
+    return "/".join(shared(p for p, t in found if len(t) >= LEAST_PARAGRAPH and p.split("/")[:2] == parts[:2])) or path
+
+
 def text_at(found: list[tuple[str, str]], path: str | None) -> str:
     """The blocks in containers at ``path``, one a line."""
     return "\n".join(t for p, t in found if path is not None and (p == path or p.startswith(path + "/")))
@@ -229,7 +257,10 @@ def text_at(found: list[tuple[str, str]], path: str | None) -> str:
 def main_text(html: str, path: str | None) -> str:
     """The page's text at its host's path, else at its own best path, else all of its blocks."""
     found = blocks(html)
-    return text_at(found, path) or text_at(found, best_container(found)) or "\n".join(t for _, t in found)
+    for place in (path, best_container(found)):
+        if text_at(found, place):
+            return text_at(found, whole_article(found, place))
+    return "\n".join(t for _, t in found)
 
 
 def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -243,7 +274,8 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [best_container(blocks(h)) for h in batch.column(1).to_pylist()]
+            pages = map(blocks, batch.column(1).to_pylist())
+            best = [whole_article(found, best_container(found)) for found in pages]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best, pa.string())], ["host", "path"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -170,6 +170,22 @@ def test_layout_around_an_article_is_not_a_sidebar(wrapper):
         assert [t for _, t in found] == ["Logo", "Title", (LONG * 3).strip()]
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><div class=lead><p>%s</p></div><div class=body><p>%s</p></div></article>",
+    "<main><h1>Title</h1><article><div class=lead><p>%s</p></div><div class=body><p>%s</p></div></article></main>",
+    "<main><div class=post><h1>Title</h1><section class=a><p>%s</p></section></div><section class=b><p>%s</p></section></main>",
+    "<div class=page><div class=post><h1>Title</h1><div class=lead><p>%s</p></div><div class='w-1/2'><p>%s</p></div></div></div>",
+    "<div class=post><h2>Title</h2><div class=lead><p>%s</p></div><div class=body><p>%s</p></div></div>",
+])
+def test_split_articles_stay_whole(page):
+    for lead, body in ((2, 30), (5, 5), (30, 2)):
+        html = "<div class=other><p>Some other text that is not part of it.</p></div>" + page % (LONG * lead, LONG * body)
+        found = html_text.blocks(html)
+        whole = "\n".join(["Title", (LONG * lead).strip(), (LONG * body).strip()])
+        for path in (None, html_text.best_container(found)):
+            assert html_text.main_text(html, path) == whole
+
+
 def test_pages_hold_only_their_article(spark, sf_small):
     from html import unescape
 
