@@ -40,8 +40,16 @@ BASE_RULES = (
     # Runs are maximal, so asking for 24 digits finds the same runs as measuring each of them.
     Rule("hex", r"[0-9a-f]{24,}", 24),
 )
+# A key runs to its END line or, where that is missing, over header fields and base64 lines, a short last one included.
+# Line breaks may be written as \n, and lines may be quoted.
+_KEY_BREAK = r"""(?:\s|\\[nr]|[>#|"',])"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_KEY_BREAK}*+[A-Z][A-Za-z-]*+: [^\r\n\\]*+)*+(?:{_KEY_BREAK}*+[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++"
+    rf"(?:{_KEY_BREAK}++[A-Za-z0-9+/]++(?:={{1,2}}+|(?=[ \t]*(?:[\r\n\\\"']|\Z))))?)?")
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("login_url", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:([^\s/:@]+)@", 1, 1),
 )

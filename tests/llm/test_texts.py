@@ -132,6 +132,22 @@ def test_masking_keeps_all_else(spark):
     assert secret_scan.mask_secrets(docs.limit(0)).count() == 0
 
 
+def test_masking_removes_the_body_of_a_private_key():
+    # Made-up keys, written for this test only.
+    lines = ["MIIEow" + "Ab3+/xYz" * 7 + "Qw"] * 5 + ["dGVzdA=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123\n\n"
+    scanner = secret_scan.Scanner()
+    for between in ("\n", "\r\n", "\\n", " ", "\n> "):
+        body = between.join(["", *lines])
+        for key in (begin + body + between + end, begin + body, begin + "\n" + fields + body, begin + body.removesuffix("dGVzdA==") + "dGVz"):
+            text = f"Before {key}\nSome text after it. {begin}{body}{between}{end} The end - really."
+            hidden = secret_scan.masked(text, scanner.spans(pa.array([text]))[0], "[secret]")
+            assert hidden == "Before [secret]\nSome text after it. [secret] The end - really."
+    many = (begin + "\nword ") * 20_000
+    assert len(scanner.spans(pa.array([many]))[0]) == 20_000
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><div class="site-header">Top</div><nav><ul><li>Menu</ul></nav>
 <div class="ad">Buy</div><div class="post-%d"><h1>Title &amp; more</h1><p><b>First   paragraph, long enough to count here.<br>
 <p>Second &lt;one&gt; of the article, also long enough.</p><!-- <p>hidden</p> --><script>var a="</p>";</script></div>
