@@ -120,23 +120,21 @@ class Grammar:
 
     def patterns(self, text: str) -> tuple[int, ...]:
         """How often each pattern occurs, up to MOST, in PATTERNS' order."""
-        low, found, done = text.lower(), Counter(), 0
+        low, found, at, state = text.lower(), Counter(), 0, 0
         for hit in self.loaded.finditer(low):
-            if hit.start() < done:
+            if hit.start() < at:
                 continue
-            # A clause ends at a stop; what is more than 200 characters away has no bearing on the match.
-            start = max((low.rfind(c, max(done, hit.start() - 200), hit.start()) for c in ".!?;:\n"), default=-1) + 1
-            start = start or max(done, hit.start() - 200)
-            stop = re.compile(r"[.!?;:\n]").search(low, hit.end(), hit.end() + 200)
-            done = stop.start() if stop else min(len(low), hit.end() + 200)
-            while not stop and done < len(low) and low[done - 1].isalpha() and low[done].isalpha():
-                done += 1
-            state = 0
-            for word in _WORD.findall(low, start, done):
+            # A clause begins after a stop. Within one the machine goes on from the last match, so each word is read once.
+            stop = max(low.rfind(c, at, hit.start()) for c in ".!?;:\n")
+            if stop >= 0:
+                at, state = stop + 1, 0
+            end = _WORD.match(low, hit.start()).end()
+            for word in _WORD.findall(low, at, end):
                 symbol = "I" if self.insult.match(word) else "T" if word in self.threats else _CLASSES.get(word, "o")
                 state, out = MACHINE[state][symbol]
                 if out in WEIGHTS:
                     found[out] += 1
+            at = end
         return tuple(min(found[p], MOST) for p in PATTERNS)
 
     def score(self, counts: tuple[int, ...]) -> float:

@@ -113,6 +113,16 @@ def test_grammar_weighs_clauses():
     assert plain.patterns("word " * 50_000 + "you moron " * 9)[toxicity.PATTERNS.index("D")] == toxicity.MOST
 
 
+def test_grammar_reads_long_clauses_whole():
+    grammar, count = toxicity.Grammar(), lambda text, p: toxicity.Grammar().patterns(text)[toxicity.PATTERNS.index(p)]
+    for far in ("word " * 100, "word " * 30 + "idiot " + "word " * 100):
+        assert count(f"She said {far} idiot", "J") == 1 + far.count("idiot") and count(f"She said {far} idiot", "I") == 0
+        assert grammar.score(grammar.patterns(f"She said {'word ' * 100} idiot")) < toxicity.REJECTED_FROM
+        assert count(f"She said {far}. An idiot", "I") == 1
+    for n in range(30, 60):
+        assert count("idiot " + "word " * n + "not an idiot", "i") == 1
+
+
 def test_stem_pattern_finds_the_longest_stem():
     stems = ("ab", "abcd", "abx", "b.c", "é")
     grammar = toxicity.Grammar(stems)
