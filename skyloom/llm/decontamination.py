@@ -54,10 +54,11 @@ def nearest(item: str, text: str, most: int) -> int | None:
 class ItemFinder:
     """Looks for many items in a text at once."""
 
-    def __init__(self, items: list[tuple[int, str]], share: float = EDIT_SHARE):
+    def __init__(self, items: list[tuple[int | None, str]], share: float = EDIT_SHARE):
         import ahocorasick
 
-        self.items = [(key, text, int(len(text) * share)) for key, text in items]
+        # Items without a key are told apart by their place in the list.
+        self.items = [((None, i) if key is None else key, text, int(len(text) * share)) for i, (key, text) in enumerate(items)]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -68,9 +69,9 @@ class ItemFinder:
             self.pieces.add_word(piece, places)
         self.pieces.make_automaton()
 
-    def find(self, text: str) -> dict[int, int]:
-        """The least number of edits at which each item found occurs in ``text``."""
-        found: dict[int, int] = {}
+    def find(self, text: str) -> dict[int | tuple[None, int], int]:
+        """The least number of edits at which each item found occurs in ``text``; (None, place) names an item without a key."""
+        found: dict[int | tuple[None, int], int] = {}
         tried: set[tuple[int, int]] = set()
         for end, places in self.pieces.iter(text):
             for number, piece_end in places:
@@ -90,9 +91,9 @@ class ItemFinder:
         return found
 
 
-def item_blocks(items: DataFrame, key: str = "item_id", text: str = "text") -> Iterator[list[tuple[int, str]]]:
+def item_blocks(items: DataFrame, key: str = "item_id", text: str = "text") -> Iterator[list[tuple[int | None, str]]]:
     """All items with any words, in lists of about BLOCK_CHARS characters."""
-    known = items.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null and text is not null").distinct()
+    known = items.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null").distinct()
     blocks = math.ceil((known.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS)
     for block in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("key", "text"), F.lit(blocks)) == block).collect()
@@ -103,7 +104,7 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     """(key, item_id, edits) for every document and benchmark item in it.
 
     Case, punctuation and line breaks don't count. Null and empty texts contain nothing, and items
-    without words are not searched for. Repeated documents give repeated results.
+    without words are not searched for. An item without an id is given as null. Repeated documents give repeated results.
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -115,6 +116,7 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
             for batch in batches:
                 hits = [(i, item, edits) for i, t in enumerate(batch.column(1).to_pylist()) for item, edits in finder.find(plain(t)).items()]
                 at, item, edits = zip(*hits) if hits else ((), (), ())
+                item = [None if isinstance(i, tuple) else i for i in item]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64())), pa.array(item, pa.int64()), pa.array(edits, pa.int32())],
                                                  ["key", "item_id", "edits"])
 

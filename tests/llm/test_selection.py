@@ -104,6 +104,13 @@ def test_contaminated_documents(spark, sf_small):
     assert verbatim and verbatim <= found
 
 
+def test_items_without_an_id_are_found(spark):
+    items = spark.createDataFrame([(None, "one item of a benchmark"), (None, "another item without id"), (3, "third")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "One item of a benchmark, another item without id."), (2, "clean")], "doc_id long, text string")
+    assert [tuple(r) for r in decontamination.find_items(docs, items).collect()] == [(1, None, 0)] * 2
+    assert [r["doc_id"] for r in decontamination.without_items(docs, items).collect()] == [2]
+
+
 def test_grammar_weighs_clauses():
     plain, score = toxicity.Grammar(), lambda t: toxicity.Grammar().score(toxicity.Grammar().patterns(t))
     assert plain.patterns("You are an idiot.")[toxicity.PATTERNS.index("D")] == 1
