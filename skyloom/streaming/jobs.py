@@ -257,17 +257,16 @@ def start_current_airspace(spark: SparkSession, airspace_table: str, table: str,
     air = spark.readStream.schema(AIRSPACE_SCHEMA).parquet(airspace_table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.orderBy(F.desc("window_end")).limit(1).first()
+        end = F.unix_micros("window_end")
+        latest = batch.agg(F.max(end)).first()[0]
         if latest is None:
             return
         current = read_or_none(spark, table)
         if current is not None:
-            held = current.orderBy(F.desc("window_end")).limit(1).first()
-            if held is not None and held["window_end"] >= latest["window_end"]:
+            held = current.agg(F.max(end)).first()[0]
+            if held is not None and held >= latest:
                 return
-        row = spark.createDataFrame(
-            [(latest["window_start"], latest["window_end"], list(latest["icaos"]), AIRSPACE_KEY)],
-            "window_start timestamp, window_end timestamp, icaos array<string>, key string")
+        row = batch.where(end == latest).limit(1).select("window_start", "window_end", "icaos", F.lit(AIRSPACE_KEY).alias("key"))
         write_batch_partition(row, table, partition="key")
 
     writer = air.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

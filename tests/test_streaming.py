@@ -95,6 +95,19 @@ def test_airspace_military_and_current_from_snapshot_table(spark, edge_stream):
     assert len(cur) == 1 and cur[0]["key"] == "AIRPLANES" and cur[0]["window_end"] == last["window_end"]
 
 
+def test_current_airspace_is_written_without_collecting_its_set(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    columns = ["timestamp_seconds(id * 5) window_start", "timestamp_seconds(id * 5 + 60) window_end", "array('A', string(id)) icaos", "2L n_aircraft"]
+    collected = []
+    collect = type(spark.range(0)).collect
+    monkeypatch.setattr(type(spark.range(0)), "collect", lambda df: collected.append(df.columns) or collect(df))
+    for ids in ((0, 3), (1, 2), (3, 5)):  # the second batch holds no later window
+        spark.range(*ids).selectExpr(*columns).write.mode("append").parquet(f"{root}/airspace")
+        jobs.run_to_end(jobs.start_current_airspace(spark, f"{root}/airspace", f"{root}/current", f"{root}/_ck"))
+    assert collected and not any("icaos" in names for names in collected)
+    assert [r["icaos"] for r in collect(jobs.read_current_airspace(spark, f"{root}/current"))] == [["A", "4"]]
+
+
 def test_snapshot_stream_restart_keeps_state(spark, tmp_path):
     root = str(tmp_path)
     day = write_day(f"{root}/day", edge_messages())
