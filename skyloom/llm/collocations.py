@@ -2,21 +2,21 @@
 
 The texts are dealt into shards, which are scanned in turn, round and round. Single words are counted
 from the first scan on. As soon as both shorter parts of a phrase (without its last and without its
-first word) have reached the threshold, the phrase is counted too, in the middle of a round, and it is
-complete after one full cycle of shards. Phrases of all lengths are so counted side by side, in fewer
-scans than one full pass for each length.
-
-Which parts have reached the threshold, and since which scan, is told by a table of slots that phrases
-share by their hash. Two phrases in one slot can only make the scans count phrases that need not be;
-every count is of the phrase's own text and covers every shard once. The slots are all that is sent to
-the tasks. Their number follows the number of words up to MOST_SLOTS, whatever the input's size.
+first word) have reached the threshold, the phrase is counted too, in the middle of a round, and one
+full cycle of shards decides whether it reaches the threshold itself. Phrases of all lengths are so
+counted side by side, in fewer scans than one full pass for each length.
+
+The scans count phrases by a hash. Which ones have reached the threshold, and since which scan, is told
+by a table of slots that phrases share. It is all that is sent to the tasks; its size follows the number
+of words up to MOST_SLOTS. Phrases that share a slot can only make the scans count more than they need:
+a last pass counts the texts of all phrases with a reached slot exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from skyloom.llm.store import table, written
-from skyloom.llm.tokens import WordRule, byte_set, joined
+from skyloom.llm.tokens import WordRule, Words, byte_set, joined
 from skyloom.llm.words import _ROOT, mix, row_blocks
 from skyloom.plans.runs import run_folder
 
@@ -39,42 +39,42 @@ SCAN_BYTES = 4 << 20  # text counted at once, which bounds a task's memory
 
 _WORDS = WordRule(" \t.,;:!?\n\x0b\f\r", fold_case=True)
 _BREAKS = byte_set(".,;:!?\n\x0b\f\r")
-_COUNTED = "lang string, phrase string, words int, slot int, n long"
 
 
-def _phrases(part: pa.RecordBatch, slots: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that this scan is to count, in one slice of (lang, text)."""
+class _Runs(NamedTuple):
+    """The phrases of one length at which counting has arrived, by their first words."""
+    length: int
+    words: Words
+    at: np.ndarray
+    names: np.ndarray
+    reached: np.ndarray  # the scan after which each one's slot had reached the threshold, plus one; 0 if none
+    begun: np.ndarray  # the scan from which each one is counted
+
+
+def _runs(part: pa.RecordBatch, slots: np.ndarray, longest: int) -> Iterator[_Runs]:
+    """All runs of words in (lang, text) whose shorter parts have reached the threshold, length by length."""
     words = _WORDS.read(part.column(1))
-    if not len(words.starts):
-        return
     langs = part.column(0).dictionary_encode()
     seeds = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in langs.dictionary.to_pylist()], np.uint64)
     row = np.repeat(np.arange(part.num_rows), words.counts)
-    code = langs.indices.to_numpy()[row]
-    breaks = np.flatnonzero(_BREAKS.take(words.data))
-    piece = np.searchsorted(breaks, words.starts)
-    new = np.append(np.flatnonzero((np.diff(piece) != 0) | (np.diff(row) != 0)) + 1, len(row))
-    left = new[np.searchsorted(new, np.arange(len(row)), "right")] - np.arange(len(row))  # words up to the piece's end
-
-    sums = seeds[code]
-    begun = np.zeros(len(row), np.int16)  # the scan in which the phrase at each word began to be counted
-    at = np.arange(len(row))
+    piece = np.searchsorted(np.flatnonzero(_BREAKS.take(words.data)), words.starts)
+    follows = np.zeros(len(row) + longest, bool)  # whether a word goes on the piece of the one before it
+    follows[1:len(row)] = (np.diff(piece) == 0) & (np.diff(row) == 0)
+
+    at, begun = np.arange(len(row)), np.zeros(len(row), np.uint8)
+    sums = seeds[langs.indices.to_numpy()][row]
+    reached = np.zeros(len(row) + 1, np.uint8)
     for length in range(1, longest + 1):
-        sums = sums[:len(at)] * np.uint64(_ROOT) + words.hashes[at + length - 1]
+        sums = sums * np.uint64(_ROOT) + words.hashes[at + length - 1]
         names = mix(sums)
-        due = scan < begun + shards
-        if due.any():
-            _, first, n = np.unique(names[due], return_index=True, return_counts=True)
-            first = np.flatnonzero(due)[first]
-            yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(code[at[first]])), joined(words, at[first], length), pa.array(np.full(len(n), length, np.int32)),
-                 pa.array((names[first] % np.uint64(len(slots))).astype(np.int32)), pa.array(n)], ["lang", "phrase", "words", "slot", "n"])
-        # A longer phrase is counted from the scan after both its parts had reached the threshold.
-        reached = np.zeros(len(row) + 1, np.int16)
-        reached[at] = slots[(names % np.uint64(len(slots))).astype(np.int64)]
-        ready = (reached[at] > 0) & (reached[at + 1] > 0) & (left[at] > length)
-        begun = np.maximum(reached[at], reached[at + 1])[ready]
+        now = slots[names & np.uint64(len(slots) - 1)]
+        yield _Runs(length, words, at, names, now, begun)
+        # A shared slot can be older than the phrase's own count, so a longer phrase never begins before its parts.
+        reached[:] = 0
+        reached[at] = np.where(now > 0, np.maximum(now, begun), 0)
+        ready = (now > 0) & (reached[at + 1] > 0) & follows[at + length]
         at, sums = at[ready], sums[ready]
+        begun = np.maximum(reached[at], reached[at + 1])
 
 
 def _slot_count(n_bytes: int, support: int) -> int:
@@ -96,38 +96,57 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
                      text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
     """Exact counts of all phrases that occur ``support`` times or more in their language, and all words' number.
 
-    Returns written tables (lang, phrase, words, a) and (lang, n). A null language counts as ``und``; null and
+    Returns (lang, phrase, words, a) and (lang, n). A null language counts as ``und``; null and
     empty texts have no words; repeated rows count each time.
     """
     spark = docs.sparkSession
     dealt = _dealt(docs, shards, text, lang)
     slots = np.zeros(_slot_count(dealt.agg(F.sum(F.octet_length("text"))).first()[0] or 0, support), np.uint8)
-    scans: list[DataFrame] = []
-    last = 0  # the latest scan after which a phrase reached the threshold
-    while len(scans) < last + shards:
-        scan, sent = len(scans), spark.sparkContext.broadcast(slots)
+    scan = last = 0  # the next scan, and the first one after a phrase last reached the threshold
+    undecided = spark.createDataFrame([], "name long, n long, since int")
+    while scan < last + shards:
+        sent = spark.sparkContext.broadcast(slots)
 
         def count(batches: Iterator[pa.RecordBatch], scan=scan, sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in row_blocks(batch, "text", SCAN_BYTES):
-                    yield from _phrases(part, sent.value, scan, shards, longest)
+                    for runs in _runs(part, sent.value, longest):
+                        names, n = np.unique(runs.names[(runs.reached == 0) & (scan < runs.begun.astype(int) + shards)], return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["name", "n"])
 
-        found = dealt.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(count, _COUNTED)
-        scans.append(written(found.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.first("slot").alias("slot"), F.sum("n").alias("n")), "phrase-counts"))
+        found = dealt.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(count, "name long, n long")
+        counts = written(found.withColumn("since", F.lit(scan)).unionAll(undecided).groupBy("name").agg(F.sum("n").alias("n"), F.min("since").alias("since")), "phrase-counts")
         sent.destroy()
-        # A phrase is counted in one cycle of scans, so the last cycle tells whether it has reached the threshold.
-        reached = _sums(scans[-shards:]).where((F.col("a") >= support) & (F.col("words") < longest)).select("slot").distinct()
-        new = np.array(reached.toArrow().column(0).to_numpy(), np.int64)
-        new = new[slots[new] == 0]
+        slot = F.col("name").bitwiseAND(F.lit(len(slots) - 1)).cast("int").alias("slot")
+        new = counts.where(F.col("n") >= support).select(slot).distinct().toArrow().column(0).to_numpy()
+        undecided = counts.where((F.col("n") < support) & (F.col("since") + shards - 1 > scan))
+        scan += 1
         if len(new):
-            slots, last = slots.copy(), scan + 1
-            slots[new] = last
-    totals = reduce(DataFrame.unionAll, [s.where("words = 1") for s in scans[:shards]]).groupBy("lang").agg(F.sum("n").alias("n"))
-    return written(_sums(scans).where(F.col("a") >= support).drop("slot"), "phrases"), written(totals, "word-totals")
-
-
-def _sums(scans: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionAll, scans).groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.first("slot").alias("slot"), F.sum("n").alias("a"))
+            slots, last = slots.copy(), scan
+            slots[new] = scan
+
+    sent = spark.sparkContext.broadcast(slots)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in row_blocks(batch, "text", SCAN_BYTES):
+                row_of = None
+                for runs in _runs(part, sent.value, longest):
+                    if row_of is None:
+                        row_of = np.repeat(np.arange(part.num_rows), runs.words.counts)
+                        yield _named(part.column(0), pa.nulls(part.num_rows, pa.string()), 1, runs.words.counts)
+                    known = np.flatnonzero(runs.reached)
+                    _, first, n = np.unique(runs.names[known], return_index=True, return_counts=True)
+                    first = runs.at[known[first]]
+                    yield _named(part.column(0).take(pa.array(row_of[first])), joined(runs.words, first, runs.length), runs.length, n)
+
+    exact = dealt.select("lang", "text").mapInArrow(name, "lang string, phrase string, words int, a long")
+    exact = written(exact.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("a").alias("a")), "phrases")
+    return exact.where("phrase is not null").where(F.col("a") >= support), exact.where("phrase is null and a > 0").select("lang", F.col("a").alias("n"))
+
+
+def _named(lang: pa.Array, phrase: pa.Array, words: int, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([lang, phrase, pa.array(np.full(len(n), words, np.int32)), pa.array(n)], ["lang", "phrase", "words", "a"])
 
 
 def collocations(docs: DataFrame, support: int = SUPPORT, kept: int = KEPT, text: str = "text", lang: str = "lang") -> DataFrame:

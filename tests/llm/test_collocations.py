@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from skyloom.llm import collocations as collocations_module
 from skyloom.llm.collocations import collocations, frequent_phrases
 
 
@@ -68,8 +69,10 @@ def test_equals_plain_count(spark, corpus, kept):
     assert len(found) > 10
 
 
-@pytest.mark.parametrize("shards", [1, 3])
-def test_phrases_activated_late_are_counted_in_full(spark, corpus, shards):
+@pytest.mark.parametrize("shards, slots", [(1, 1 << 26), (3, 1 << 26), (3, 64)])
+def test_phrases_activated_late_are_counted_in_full(spark, corpus, monkeypatch, shards, slots):
+    """Also with so few slots that nearly all phrases share one."""
+    monkeypatch.setattr(collocations_module, "MOST_SLOTS", slots)
     docs = spark.createDataFrame(corpus, "text string, lang string").coalesce(1)
     phrases, totals = frequent_phrases(docs, support=12, shards=shards)
     counts, words = plain_counts(corpus)
