@@ -34,11 +34,15 @@ def enrich_registry(tracks: DataFrame, registry: DataFrame,
 
 def lookup_in_effect(rows: DataFrame, registry: DataFrame, changes: DataFrame,
                      at: str = "kafka_timestamp",
-                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Add ``_reg_tail`` and ``_reg_equipment``: the entry in effect at the row's ``at`` time."""
+                     max_broadcast_rows: int = MAX_BROADCAST_ROWS, change_id: bool = False) -> DataFrame:
+    """Add ``_reg_tail`` and ``_reg_equipment``: the entry in effect at the row's ``at`` time.
+
+    With ``change_id`` also ``_reg_change_id``, the write that made the entry.
+    """
     versions = registry_versions(registry, changes).select(
         F.col("icao").alias("_v_icao"), "valid_from", "valid_to",
-        F.col("tailnumber").alias("_reg_tail"), F.col("equipment").alias("_reg_equipment"))
+        F.col("tailnumber").alias("_reg_tail"), F.col("equipment").alias("_reg_equipment"),
+        *([F.col("change_id").alias("_reg_change_id")] if change_id else []))
     versions = bounded_broadcast(versions, max_broadcast_rows)
     cond = ((F.col("icao") == F.col("_v_icao"))
             & (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col(at)))

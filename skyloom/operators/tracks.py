@@ -43,6 +43,13 @@ def track_state(arrival: DataFrame, partitions: int | None = None) -> DataFrame:
     return _resolve_attributes(scanned)
 
 
+def positioned_rows(arrival: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every message with ``position``: the latest position message of its aircraft (seq, timestamp, lat, lon)."""
+    placed = {"position": F.when(F.col("msg_type") == 3, F.struct("seq", "timestamp", "lat", "lon"))}
+    return scan_per_key(arrival.select("icao", "seq", "arrival_block", "msg_type", "timestamp", "lat", "lon", "window_start", "late"),
+                        "icao", last=placed, partitions=partitions)
+
+
 def merged_rows(arrival: DataFrame, registry: DataFrame, changes: DataFrame,
                 max_broadcast_rows: int = MAX_BROADCAST_ROWS,
                 partitions: int | None = None) -> DataFrame:

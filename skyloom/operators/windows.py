@@ -37,6 +37,19 @@ def snapshots(rows: DataFrame, size: int = 5, drop_late: bool = True) -> DataFra
     return out.select(*SNAPSHOT_COLUMNS)
 
 
+def stale_positions(positioned: DataFrame, max_age: int = 60) -> DataFrame:
+    """Snapshots whose position is more than ``max_age`` seconds older than their record.
+
+    ``positioned`` are the rows of ``tracks.positioned_rows`` with lateness flags. Times are taken as sent.
+    """
+    last = F.max_by(F.struct("timestamp", "position"), "seq").alias("_rec")
+    snaps = positioned.where(~F.col("late")).groupBy("icao", "window_start").agg(last)
+    age = F.col("_rec.timestamp") - F.col("_rec.position.timestamp")
+    return snaps.where(age > max_age).select(
+        "window_start", "icao", F.col("_rec.position.lat").alias("lat"), F.col("_rec.position.lon").alias("lon"),
+        F.col("_rec.position.timestamp").alias("position_timestamp"), age.alias("age_seconds"))
+
+
 def military_filter(snaps: DataFrame, prefix: str = MILITARY_PREFIX) -> DataFrame:
     """Rows whose address starts with ``prefix``, case-sensitive and untrimmed."""
     return snaps.where(F.col("icao").startswith(prefix))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyloom.functions.coerce import is_number_text
 from skyloom.functions.timeutil import add_seconds, floor_time, whole_seconds_between
-from skyloom.operators.windows import MILITARY_PREFIX
+from skyloom.operators import tracks
+from skyloom.operators.windows import MILITARY_PREFIX, stale_positions
 from skyloom.plans import messages
 from skyloom.plans.day import FlightDay
 
@@ -138,11 +139,17 @@ def unregistered_aircraft(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("military", F.col("icao").startswith(MILITARY_PREFIX)))
 
 
+def stale_position_snapshots(spark: SparkSession, folder: str, max_age: int = 60) -> DataFrame:
+    """Snapshots that show an aircraft where it was more than ``max_age`` seconds before."""
+    day = FlightDay(spark, folder)
+    return stale_positions(tracks.positioned_rows(day.flagged, day.partitions), max_age)
+
+
 def silent_aircraft(spark: SparkSession, folder: str, as_of=None, silence: int = 60) -> DataFrame:
     """Aircraft whose record is kept although silent for more than ``silence`` s at ``as_of``."""
     day = FlightDay(spark, folder)
     as_of = day.final_watermark() if as_of is None else as_of
-    at = F.lit(as_of).cast("timestamp")
+    at = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     last = day.accepted.groupBy("icao").agg(F.max("event_time").alias("last_event"))
     quiet = last.where(F.col("last_event") < add_seconds(at, -silence))
     latest = day.latest().select("icao", "altitude", "lat", "lon")

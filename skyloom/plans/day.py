@@ -8,10 +8,9 @@ branches of a job read it once decoded; ``release()`` drops it when done.
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.operators import lateness, tracks, windows
@@ -98,12 +97,13 @@ class FlightDay:
         return tracks.merged_rows(self.flagged, self.registry, self.changes, self.max_broadcast_rows,
                                   self.partitions)
 
-    def final_watermark(self):
-        """Greatest accepted event time minus the allowance, as a Python datetime."""
-        row = self.arrival.agg(F.max("event_time").alias("m")).first()
-        if row is None or row["m"] is None:
-            return None
-        return row["m"] - timedelta(seconds=self.delay)
+    def final_watermark(self) -> Column:
+        """Greatest accepted event time minus the allowance (null without messages).
+
+        Kept as microseconds: a damaged message can lie beyond the years that Python dates know.
+        """
+        latest = self.arrival.agg(F.unix_micros(F.max("event_time"))).first()[0]
+        return F.timestamp_micros(F.lit(None if latest is None else latest - self.delay * 1_000_000).cast("long"))
 
     # Outputs ----------------------------------------------------------------
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyloom.functions.report import airspace_line, snapshot_line
+from skyloom.functions.timeutil import seconds_to_timestamp
 from skyloom.operators import tracks
 from skyloom.operators.enrich import MAX_BROADCAST_ROWS, lookup_in_effect
 from skyloom.operators.parse import decode, typed_fields
@@ -179,11 +180,12 @@ def merged_stream(records: DataFrame, registry: DataFrame, changes: DataFrame,
     looked = (lookup_in_effect(accepted, registry, changes, max_broadcast_rows=max_broadcast_rows)
               .withColumnRenamed("_reg_tail", "reg_tail")
               .withColumnRenamed("_reg_equipment", "reg_equipment"))
-    grouped = looked.groupBy("icao")
+    grouped = looked.drop("event_time").groupBy("icao")
     initial = prior.groupBy("icao") if prior is not None else None
-    return grouped.transformWithStateInPandas(
+    merged = grouped.transformWithStateInPandas(
         statefulProcessor=AircraftMerge(), outputStructType=MERGED_SCHEMA, outputMode="Append",
         timeMode="None", initialState=initial)
+    return merged.withColumn("event_time", seconds_to_timestamp("timestamp"))
 
 
 def snapshot_stream(merged: DataFrame, size: int = 5, delay: int = 10) -> DataFrame:

@@ -39,7 +39,7 @@ def duck(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ["adsb_raw", "aircraft_registry", "registry_changes", "prior_state"]:
+    for name in ["adsb_raw", "aircraft_registry", "registry_changes", "prior_state", "receiver_feeds"]:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
