@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,11 @@ _SPECIAL = "<|"
 
 
 class PrefixCounter:
-    """Token counts at the ends of a text's pieces; encodes each different piece once."""
+    """Token counts at the ends of a text's pieces; encodes each different piece once.
+
+    Pieces are kept in two generations. When the newer one is full it becomes the older one, from which pieces
+    still in use move on, so frequent pieces are never forgotten.
+    """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
@@ -44,23 +49,26 @@ class PrefixCounter:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, int] = {}
+        self.older: dict[str, int] = {}
 
     def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """(ends, totals): code points read and tokens so far, at the end of each piece."""
-        if _SPECIAL in text or not _LATIN.fullmatch(text):
-            return self._encoded(text)
-        pieces = (_ASCII_PIECE if text.isascii() else _PIECE).findall(text)
-        known = self.known
-        try:
-            sizes = list(map(known.__getitem__, pieces))
-        except KeyError:
-            if len(known) > CACHED_PIECES:
-                known.clear()
-            new = list({p for p in pieces if p not in known})
-            for piece, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[piece] = len(code.ids)
-            sizes = list(map(known.__getitem__, pieces))
+        return self.all_counts([text])[0]
+
+    def all_counts(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``counts`` of several texts, whose new pieces are encoded in one call."""
+        split = [None if _SPECIAL in t or not _LATIN.fullmatch(t) else (_ASCII_PIECE if t.isascii() else _PIECE).findall(t) for t in texts]
+        if len(self.known) > CACHED_PIECES:
+            self.known, self.older = {}, self.known
+        missing = set().union(*filter(None, split)).difference(self.known)
+        self.known.update((p, self.older[p]) for p in missing if p in self.older)
+        new = [p for p in missing if p not in self.older]
+        self.known.update((p, len(code.ids)) for p, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)))
+        return [self._encoded(t) if pieces is None else self._summed(pieces) for t, pieces in zip(texts, split)]
+
+    def _summed(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.fromiter(map(len, pieces), np.int32, len(pieces))
+        sizes = np.fromiter(map(self.known.__getitem__, pieces), np.int32, len(pieces))
         return np.cumsum(lengths, dtype=np.int32), np.cumsum(sizes, dtype=np.int32)
 
     def _encoded(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +78,12 @@ class PrefixCounter:
         return ends[last], (np.flatnonzero(last) + 1).astype(np.int32)
 
 
+@lru_cache(maxsize=1)
+def _worker_counter(vocabulary: str) -> PrefixCounter:
+    """One counter for all tasks of a Python worker, so later tasks find most pieces known."""
+    return PrefixCounter(vocabulary)
+
+
 def prefix_token_counts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_bytes, ends, totals): after ends[i] code points, the text has made totals[i] tokens.
 
@@ -78,11 +92,11 @@ def prefix_token_counts(docs: DataFrame, vocabulary: str, key: str = "doc_id", t
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(vocabulary)
+        counter = _worker_counter(vocabulary)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                found = [counter.counts(t or "") for t in part.column(1).to_pylist()]
+                found = counter.all_counts([t or "" for t in part.column(1).to_pylist()])
                 starts = np.append(0, np.cumsum([len(e) for e, _ in found])).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(starts, np.concatenate([f[i] for f in found])) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *lists], ["key", "n_bytes", "ends", "totals"])

@@ -51,6 +51,15 @@ def counter(vocabulary):
     return token_counts.PrefixCounter(vocabulary)
 
 
+def test_frequent_pieces_outlive_a_full_cache(counter, monkeypatch):
+    monkeypatch.setattr(token_counts, "CACHED_PIECES", 50)
+    for i in range(20):
+        texts = [f"the same words and number{chr(97 + i)}{chr(97 + k)}" for k in range(26)]
+        for text, (_, totals) in zip(texts, counter.all_counts(texts)):
+            assert totals[-1] == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
+        assert "the" in counter.known and len(counter.known) + len(counter.older) < 200
+
+
 @given(st.text(max_size=40) | st.text(st.sampled_from("aAéßΣσİıK'sTre12½²  \t\x1f\x85<|>́­"), max_size=30))
 @settings(max_examples=600, deadline=None)
 def test_token_counts_of_any_text(counter, text):
