@@ -38,7 +38,8 @@ def _numbers_as_text(value: Column) -> Column:
     """
     fields = "|".join(MESSAGE_FIELDS)
     quoted = F.regexp_replace(value, rf'((?<!\\)"(?:{fields})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
-    return F.when(value.rlike(r":\s*-?[0-9]+[.eE]"), quoted).otherwise(value)
+    # The quote before the colon tells a number from a time of day inside a string, which nearly every message has.
+    return F.when(value.rlike(r'"\s*:\s*-?[0-9]+[.eE]'), quoted).otherwise(value)
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -51,9 +52,9 @@ def decode(records: DataFrame) -> DataFrame:
     """
     keys = F.json_object_keys("value")
     payload = F.from_json(_numbers_as_text(F.col("value")), PAYLOAD_SCHEMA)
-    # The parser stops at the end of the first value. With one pair of braces nothing can follow it;
-    # otherwise the text, as an array's first item, must be one value.
-    flat = F.col("value").rlike(r"^\s*\{[^{}]*+\}\s*$")
+    # The parser stops at the end of the first value. Where the first closing brace is the last character,
+    # nothing can follow it; otherwise the text, as an array's first item, must be one value.
+    flat = F.instr("value", "}") == F.length("value")
     single = flat | (F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit(",0]"))) == 2)
     parsed = F.inline(F.array(F.struct(keys.alias("_keys"), payload.alias("payload"), single.alias("_single"))))
     out = records.select("*", parsed)
