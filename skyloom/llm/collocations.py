@@ -128,25 +128,51 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
     sent = spark.sparkContext.broadcast(slots)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = _Tally()
         for batch in batches:
             for part in row_blocks(batch, "text", SCAN_BYTES):
-                row_of = None
                 for runs in _runs(part, sent.value, longest):
-                    if row_of is None:
-                        row_of = np.repeat(np.arange(part.num_rows), runs.words.counts)
-                        yield _named(part.column(0), pa.nulls(part.num_rows, pa.string()), 1, runs.words.counts)
+                    if runs.length == 1:
+                        row = np.repeat(np.arange(part.num_rows), runs.words.counts)
+                        yield _named(part.column(0), pa.nulls(part.num_rows, pa.string()), np.ones(part.num_rows), runs.words.counts)
                     known = np.flatnonzero(runs.reached)
-                    _, first, n = np.unique(runs.names[known], return_index=True, return_counts=True)
-                    first = runs.at[known[first]]
-                    yield _named(part.column(0).take(pa.array(row_of[first])), joined(runs.words, first, runs.length), runs.length, n)
+                    names, first, n = np.unique(runs.names[known], return_index=True, return_counts=True)
+                    new = runs.at[known[first[tally.add(names, n)]]]
+                    tally.texts.append(_named(part.column(0).take(pa.array(row[new])), joined(runs.words, new, runs.length), np.full(len(new), runs.length), np.zeros(len(new))))
+        yield from tally.rows()
 
     exact = dealt.select("lang", "text").mapInArrow(name, "lang string, phrase string, words int, a long")
     exact = written(exact.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("a").alias("a")), "phrases")
     return exact.where("phrase is not null").where(F.col("a") >= support), exact.where("phrase is null and a > 0").select("lang", F.col("a").alias("n"))
 
 
-def _named(lang: pa.Array, phrase: pa.Array, words: int, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([lang, phrase, pa.array(np.full(len(n), words, np.int32)), pa.array(n)], ["lang", "phrase", "words", "a"])
+def _named(lang: pa.Array, phrase: pa.Array, words: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([lang, phrase, pa.array(words.astype(np.int32)), pa.array(n.astype(np.int64))], ["lang", "phrase", "words", "a"])
+
+
+class _Tally:
+    """Counts of one task's phrases by name, so that each phrase leaves the task once."""
+
+    def __init__(self):
+        self.names, self.place, self.n = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.texts: list[pa.RecordBatch] = []  # the phrases of each ``add``'s new names, in order
+
+    def add(self, names: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Count ascending names; tells which are new."""
+        at = np.searchsorted(self.names, names)
+        new = np.append(self.names, np.uint64(0))[at] != names
+        new |= at == len(self.names)
+        self.n[self.place[at[~new]]] += n[~new]
+        self.place = np.insert(self.place, at[new], len(self.n) + np.arange(new.sum()))
+        self.names = np.insert(self.names, at[new], names[new])
+        self.n = np.append(self.n, n[new])
+        return new
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        first = 0
+        for part in self.texts:
+            yield part.set_column(3, "a", pa.array(self.n[first:first + part.num_rows]))
+            first += part.num_rows
 
 
 def collocations(docs: DataFrame, support: int = SUPPORT, kept: int = KEPT, text: str = "text", lang: str = "lang") -> DataFrame:

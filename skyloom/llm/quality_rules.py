@@ -132,7 +132,8 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     """Minimum covariance determinant estimates (lang, source, centre, inverse, size) of the vectors x of each group."""
     group = ["lang", "source"]
     n = range(len(PARTS))
-    medians = vectors.groupBy(*group).agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in n]).alias("centre"))
+    # Tables with one row a group are written: Spark then knows their size and, where it can, sends them to the vectors, which stay in place.
+    medians = written(vectors.groupBy(*group).agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in n]).alias("centre")), "quality-estimates")
     off = vectors.join(medians, group).groupBy(*group, "centre").agg(
         *[F.percentile_approx(F.abs(F.col("x")[i] - F.col("centre")[i]), 0.5, 1000).alias(f"m{i}") for i in n])
     floors = list(PARTS.values())
@@ -141,7 +142,7 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     now, size = written(start, "quality-estimates"), None
     for _ in range(MOST_STEPS):
         measured = vectors.join(now, group).select(*group, "x", _distance("centre", "inverse").alias("d"))
-        edge = measured.groupBy(*group).agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
+        edge = written(measured.groupBy(*group).agg(F.percentile_approx("d", CORE, 1000).alias("edge")), "quality-estimates")
         core = measured.join(edge, group).where("d <= edge").groupBy(*group).agg(
             F.count("*").alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in n]).alias("sums"),
             F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in _PAIRS]).alias("products"))
