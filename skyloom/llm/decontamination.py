@@ -58,7 +58,8 @@ class ItemFinder:
         import ahocorasick
 
         # Items without a key are told apart by their place in the list.
-        self.items = [((None, i) if key is None else key, text, int(len(text) * share)) for i, (key, text) in enumerate(items)]
+        # The spaces around an item make it match whole words only.
+        self.items = [((None, i) if key is None else key, f" {text} ", int(len(text) * share)) for i, (key, text) in enumerate(items)]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -73,6 +74,7 @@ class ItemFinder:
         """The least number of edits at which each item found occurs in ``text``; (None, place) names an item without a key."""
         found: dict[int | tuple[None, int], int] = {}
         tried: set[tuple[int, int]] = set()
+        text = f" {text} "
         for end, places in self.pieces.iter(text):
             for number, piece_end in places:
                 key, item, budget = self.items[number]

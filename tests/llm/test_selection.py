@@ -87,7 +87,7 @@ def test_items_are_found_within_their_budget():
         for _ in range(r.randint(0, len(item) // 8)):
             copy[r.randrange(len(copy))] = r.choice(["", "x", "ab"])
         text = "".join(r.choice("abcde ") for _ in range(r.randint(0, 50))) + "".join(copy) + "".join(r.choice("abcde ") for _ in range(30))
-        expected = {k: d for k, i in items if (d := plain_distance(i, text)) <= int(len(i) * 0.1)}
+        expected = {k: d for k, i in items if (d := plain_distance(f" {i} ", f" {text} ")) <= int(len(i) * 0.1)}
         assert finder.find(text) == expected
 
 
@@ -104,6 +104,11 @@ def test_contaminated_documents(spark, sf_small):
     assert verbatim and verbatim <= found
 
 
+def test_short_items_match_whole_words():
+    finder = decontamination.ItemFinder([(1, "art")])
+    assert [finder.find(t) for t in ("start of the day", "art", "modern art", "art of war", "the art of war")] == [{}, {1: 0}, {1: 0}, {1: 0}, {1: 0}]
+
+
 def test_items_without_an_id_are_found(spark):
     items = spark.createDataFrame([(None, "one item of a benchmark"), (None, "another item without id"), (3, "third")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "One item of a benchmark, another item without id."), (2, "clean")], "doc_id long, text string")
