@@ -58,7 +58,7 @@ def merged_rows(arrival: DataFrame, registry: DataFrame, changes: DataFrame,
     Keeps every column of ``arrival`` (lateness flags included) and replaces
     the attributes with their merged values, adding ``tail`` and ``equipment``.
     """
-    looked = lookup_in_effect(arrival, registry, changes, max_broadcast_rows=max_broadcast_rows)
+    looked = lookup_in_effect(arrival, registry, changes, max_broadcast_rows=max_broadcast_rows, partitions=partitions)
     scanned = scan_per_key(looked, "icao", last=attribute_updates(),
                            first={"_first_hit": sticky_hit()}, partitions=partitions)
     return resolve_sticky(_resolve_attributes(scanned))
@@ -87,9 +87,10 @@ def _latest_from_lookups(looked: DataFrame) -> DataFrame:
 
 
 def latest_aircraft(arrival: DataFrame, registry: DataFrame, changes: DataFrame,
-                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                    partitions: int | None = None) -> DataFrame:
     """The latest merged, enriched record of each aircraft heard, late messages included."""
-    looked = lookup_in_effect(arrival, registry, changes, max_broadcast_rows=max_broadcast_rows)
+    looked = lookup_in_effect(arrival, registry, changes, max_broadcast_rows=max_broadcast_rows, partitions=partitions)
     return _latest_from_lookups(looked).select(*LATEST_COLUMNS)
 
 
@@ -119,14 +120,15 @@ def fold_records(saved_rows: DataFrame, looked: DataFrame) -> DataFrame:
 
 def resume_from_saved_state(arrival: DataFrame, prior: DataFrame, registry: DataFrame,
                             changes: DataFrame,
-                            max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                            max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                            partitions: int | None = None) -> DataFrame:
     """Continue the merge from records saved before a stop.
 
     Each saved record acts as the row before the aircraft's first message
     (``seq`` 0): unset attributes carry from it, and its equipment and tail are
     kept without a lookup when its equipment is known.
     """
-    looked = lookup_in_effect(arrival, registry, changes, max_broadcast_rows=max_broadcast_rows)
+    looked = lookup_in_effect(arrival, registry, changes, max_broadcast_rows=max_broadcast_rows, partitions=partitions)
     latest = fold_records(records_as_rows(prior, 0), looked)
     resumed = prior.select("icao", F.lit(True).alias("resumed"))
     return (latest.join(resumed, "icao", "left")

@@ -98,8 +98,8 @@ def track_state(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Merged records with tail and equipment from the start-of-day registry (misses kept)."""
     day = FlightDay(spark, folder)
-    merged = tracks.track_state(day.arrival, day.partitions).select(*tracks.TRACK_COLUMNS)
-    return _enrich_registry(merged, day.registry, day.max_broadcast_rows).select(
+    merged = tracks.track_state(day.arrival, day.partitions)
+    return _enrich_registry(merged, day.registry, day.max_broadcast_rows, day.partitions).select(
         *tracks.TRACK_COLUMNS, "equipment", "tail")
 
 
@@ -161,7 +161,7 @@ def resume_from_saved_state(spark: SparkSession, folder: str) -> DataFrame:
     """Latest records when the merge continues from records saved before a stop."""
     day = FlightDay(spark, folder)
     return tracks.resume_from_saved_state(day.arrival, day.prior, day.registry, day.changes,
-                                          day.max_broadcast_rows)
+                                          day.max_broadcast_rows, day.partitions)
 
 
 def drop_late(spark: SparkSession, folder: str) -> DataFrame:

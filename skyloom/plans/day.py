@@ -124,4 +124,4 @@ class FlightDay:
 
     def latest(self) -> DataFrame:
         return tracks.latest_aircraft(self.arrival, self.registry, self.changes,
-                                      self.max_broadcast_rows)
+                                      self.max_broadcast_rows, self.partitions)
