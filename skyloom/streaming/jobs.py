@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyloom.functions.report import airspace_line, snapshot_line
 from skyloom.functions.timeutil import seconds_to_timestamp
 from skyloom.operators import tracks
-from skyloom.operators.enrich import MAX_BROADCAST_ROWS, lookup_in_effect
+from skyloom.operators.enrich import MAX_BROADCAST_ROWS, enrich_registry, lookup_in_effect
 from skyloom.operators.parse import decode, typed_fields
 from skyloom.operators.sequence import with_arrival_seq
 from skyloom.operators.windows import AIRSPACE_KEY, MILITARY_PREFIX, check_window_multiples
@@ -173,17 +173,32 @@ def start_numbered_records(records: DataFrame, out_dir: str, checkpoint: str,
 def merged_stream(records: DataFrame, registry: DataFrame, changes: DataFrame,
                   prior: DataFrame | None = None,
                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Merged, enriched rows of accepted messages, one per message, from a landed stream."""
+    """Merged, enriched rows of accepted messages, one per message, from a landed stream.
+
+    ``changes`` may be a stream too. A write then applies to the messages that arrived at or after it,
+    unless they were in an earlier micro-batch than the write.
+    """
+    live = changes.isStreaming
     decoded = decoded_stream(records)
     accepted = decoded.where(F.col("reason").isNull()).select(*[F.col(c) for c in KAFKA_COLUMNS],
                                                               *typed_fields())
-    looked = (lookup_in_effect(accepted, registry, changes, max_broadcast_rows=max_broadcast_rows)
-              .withColumnRenamed("_reg_tail", "reg_tail")
-              .withColumnRenamed("_reg_equipment", "reg_equipment"))
+    if live:
+        looked = (enrich_registry(accepted, registry, max_broadcast_rows)
+                  .withColumnsRenamed({"tail": "reg_tail", "equipment": "reg_equipment"})
+                  .withColumns({"is_write": F.lit(False), "change_id": F.lit(0).cast("long"),
+                                "arrived": F.coalesce(F.unix_micros("kafka_timestamp"), F.lit(-2**63))}))
+        writes = changes.where("icao is not null").select(
+            "icao", F.col("tailnumber").alias("reg_tail"), F.col("equipment").alias("reg_equipment"),
+            F.lit(True).alias("is_write"), F.coalesce("change_id", F.lit(0)).alias("change_id"),
+            F.coalesce(F.unix_micros("changed_at"), F.lit(-2**63)).alias("arrived"))
+        looked = looked.unionByName(writes, allowMissingColumns=True)
+    else:
+        looked = (lookup_in_effect(accepted, registry, changes, max_broadcast_rows=max_broadcast_rows)
+                  .withColumnsRenamed({"_reg_tail": "reg_tail", "_reg_equipment": "reg_equipment"}))
     grouped = looked.drop("event_time").groupBy("icao")
     initial = prior.groupBy("icao") if prior is not None else None
     merged = grouped.transformWithStateInPandas(
-        statefulProcessor=AircraftMerge(), outputStructType=MERGED_SCHEMA, outputMode="Append",
+        statefulProcessor=AircraftMerge(follows_writes=live), outputStructType=MERGED_SCHEMA, outputMode="Append",
         timeMode="None", initialState=initial)
     return merged.withColumn("event_time", seconds_to_timestamp("timestamp"))
 
@@ -206,6 +221,9 @@ def start_snapshots(records: DataFrame, registry: DataFrame, changes: DataFrame,
                     delay: int = 10, prior: DataFrame | None = None) -> StreamingQuery:
     """Append each aircraft's snapshot to ``table`` once its window closes.
 
+    With ``changes`` as a stream of registry writes (``live_registry.registry_writes``), a write that lands
+    while the query runs reaches the snapshots after it.
+
     ``prior`` (saved aircraft records) seeds the per-aircraft state on the
     query's first run, so the merge continues from where a previous system
     stopped.
