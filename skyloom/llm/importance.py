@@ -23,7 +23,6 @@ from skyloom.llm.words import ngram_hashes, row_blocks, word_hashes
 FEATURES = 1 << 15
 TARGET_ROWS = 20_000  # labelled documents that the target model is fitted on, at most
 KEPT_SHARE = 0.8
-SAMPLE_NGRAMS = 100  # every document weighs like a sample of so many of its n-grams, whatever its length
 
 
 def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,16 +59,15 @@ def log_ratios(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: st
 
 
 def importance(docs: DataFrame, ratios: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, log_weight): a document's mean log ratio times SAMPLE_NGRAMS; 0 without any words."""
+    """(key, log_weight): the log ratio of the models' probabilities of a document; 0 without any words."""
     kind = docs.schema[key].dataType.simpleString()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_blocks(batch, "text"):
                 feature, row = _features(part.column(1))
-                n = np.bincount(row, minlength=part.num_rows)
                 total = np.bincount(row, ratios[feature], minlength=part.num_rows)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(SAMPLE_NGRAMS * total / np.maximum(n, 1))], ["key", "log_weight"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(total, pa.float64())], ["key", "log_weight"])
 
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
             .mapInArrow(weigh, f"key {kind}, log_weight double").withColumnRenamed("key", key))
