@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyloom.llm.store import table
+from skyloom.llm.store import table, written
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>")
@@ -27,10 +27,11 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NUMBER = re.compile(r"\d+")
 
-RAW_TAGS = frozenset("script style noscript template iframe textarea title svg math noembed noframes xmp".split())
+RAW_TAGS = frozenset("script style noscript template iframe textarea title svg annotation annotation-xml noembed noframes xmp".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt
-    ruby s samp small span strike strong sub sup time tt u var""".split())
+    ruby s samp small span strike strong sub sup time tt u var math menclose mfenced mfrac mi mmultiscripts mn mo mover
+    mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics""".split())
 CLOSES_PARAGRAPH = frozenset("""address article aside blockquote center details dialog dir div dl fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul""".split())
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -41,11 +42,17 @@ OTHER_NAMES = frozenset("""ad ads adv advert adverts advertisement advertising s
     menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments respond replies disqus discussion cookie
     cookies consent notice notices gdpr newsletter subscribe subscription signup login popup modal overlay share sharing social
     related recommended toolbar pagination pager widget copyright skip""".split())
+# Words that say nothing of an element's content. A name inside an article counts only if it has no words but these and the ones above.
+LAYOUT_NAMES = frozenset("""area article articles bar block bottom box button buttons container content entries form group head heading
+    icons inline inner items left link links list media outer panel post posts primary right section secondary slot stories title top
+    unit wrap wrapper""".split())
 PAGE_NAMES = frozenset("site page top global main".split())
 # Sections whose entries are often articles themselves, and those whose h1 is the site's name.
 LIST_NAMES = frozenset("comment comments respond replies disqus discussion related recommended".split())
 SITE_NAMES = frozenset("header masthead nav navbar navigation menu".split())
 LEAST_PARAGRAPH = 25
+BROADCAST_BYTES = 32 << 20  # hosts and their paths are broadcast up to this size
+HOST_PARTS = 64  # beyond it, parts that each host's pages are split into
 
 
 def _other(tag: str, names: dict[str, str], inside_article: bool) -> bool:
@@ -58,7 +65,10 @@ def _other_names(tag: str, names: dict[str, str], inside_article: bool) -> set[s
     if tag in ("article", "main"):
         return set()
     labels = " ".join(names.get(n, "") for n in ("class", "id"))
-    words = {w.lower() for w in _WORD.findall(labels)}
+    named = [{w.lower() for w in _WORD.findall(label)} for label in labels.split()]
+    if inside_article:
+        named = [words for words in named if words <= OTHER_NAMES | LAYOUT_NAMES | PAGE_NAMES | {"header"}]
+    words = set().union(*named)
     other = words & OTHER_NAMES
     # Page builders call each part of an article a widget, with their own name before the word.
     if other == {"widget"} and (inside_article or not any(w.lower().startswith("widget") for w in labels.split())):
@@ -109,6 +119,7 @@ def blocks(html: str) -> list[tuple[str, str]]:
     """(path, text) of each block outside menus and the like, in page order; white space made single spaces."""
     out: list[tuple[str, str, int]] = []
     stack: list[tuple[str, str, bool, bool, int]] = []  # tag, path, is other content, is inside an article, doubtful element around it
+    opened: Counter[str] = Counter()  # tags on the stack
     pieces: list[str] = []
     doubtful: list[_Doubtful] = []
     marks: set[str] = set()
@@ -121,8 +132,11 @@ def blocks(html: str) -> list[tuple[str, str]]:
             pieces.clear()
 
     def close(tags: set[str] | frozenset[str], until: frozenset[str] = frozenset()) -> None:
+        if not any(opened[t] for t in tags):
+            return
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] in tags:
+                opened.subtract(entry[0] for entry in stack[i:])
                 del stack[i:]
                 return
             if stack[i][0] in until:
@@ -172,6 +186,7 @@ def blocks(html: str) -> list[tuple[str, str]]:
             if _other(tag, names, True) or _other_names(tag, names, True):
                 above = stack[-1] if stack else ("", "body", False, False, -1)
                 stack.append((tag, above[1], True, *above[3:]))
+                opened[tag] += 1
             continue
         if tag not in INLINE_TAGS:
             flush()
@@ -199,6 +214,7 @@ def blocks(html: str) -> list[tuple[str, str]]:
                 doubtful.append(_Doubtful(around, _other_names(tag, names, above[3])))
                 around = len(doubtful) - 1
         stack.append((tag, f"{above[1]}/{label}", other, above[3] or tag in ("article", "main"), around))
+        opened[tag] += 1
     flush()
     if not doubtful:
         return [(path, text) for path, text, _ in out]
@@ -214,7 +230,8 @@ def best_container(found: list[tuple[str, str]]) -> str | None:
     scores: dict[str, float] = defaultdict(float)
     for path, text in found:
         if len(text) >= LEAST_PARAGRAPH:
-            home = path.rpartition("/")[0] if re.search(r"/(?:p|h\d|pre|blockquote|li|dd|dt|td)(?:\.[^/]*)?$", path) else path
+            above, _, last = path.rpartition("/")
+            home = above if re.match(r"(?:p|h\d|pre|blockquote|li|dd|dt|td)(?:\.|$)", last) else path
             weight = len(text) + 20.0 * text.count(",")
             while home and weight >= 1:
                 scores[home] += weight
@@ -237,16 +254,16 @@ def whole_article(found: list[tuple[str, str]], path: str | None) -> str | None:
     """
     if path is None:
         return None
-    headlines = [p for p, _ in found if re.search(r"/h1(?:\.[^/]*)?$", p)]
+    headlines = [p for p, _ in found if re.match(r"h1(?:\.|$)", p.rpartition("/")[2])]
     article, main = _enclosing(path, "article"), _enclosing(path, "main")
     if article or main:
         inside = lambda top: any(p.startswith(f"{top}/") for p in headlines)
         return main if not article or main and inside(main) and not inside(article) else article
-    parts = path.split("/")
-    shared = lambda places: os.path.commonprefix([parts, *(p.split("/") for p in places)])
+    top = path.split("/", 2)[:2]
+    shared = lambda places: os.path.commonprefix([f"{path}/", *(f"{p}/" for p in places)]).rpartition("/")[0]
     if headlines:
-        return "/".join(max((shared([p]) for p in headlines), key=len))
-    return "/".join(shared(p for p, t in found if len(t) >= LEAST_PARAGRAPH and p.split("/")[:2] == parts[:2])) or path
+        return max((shared([p]) for p in headlines), key=len)
+    return shared(p for p, t in found if len(t) >= LEAST_PARAGRAPH and p.split("/", 2)[:2] == top) or path
 
 
 def text_at(found: list[tuple[str, str]], path: str | None) -> str:
@@ -286,7 +303,15 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html
     votes = (rows.where("host is not null").select("host", "html").mapInArrow(vote, "host string, path string")
              .where("path is not null").groupBy("host", "path").count())
     winners = votes.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path"))
-    joined = rows.join(winners, "host", "left").select("key", "url", "html", "path")
+    winners = written(winners, "host_paths")
+    size = winners.agg(F.sum(F.octet_length("host") + F.octet_length("path") + 64)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(winners), "host", "left")
+    else:
+        parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
+        joined = (rows.withColumn("part", F.pmod(F.xxhash64("key", "url"), F.lit(HOST_PARTS)).cast("int"))
+                  .join(winners.withColumn("part", parts), ["host", "part"], "left"))
+    joined = joined.select("key", "url", "html", "path")
     return joined.mapInArrow(read, f"key {kind}, url string, text string").withColumnRenamed("key", key)
 
 
