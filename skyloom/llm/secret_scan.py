@@ -51,7 +51,8 @@ _PRIVATE_KEY = (
 FORMAT_RULES = (
     Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("login_url", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:([^\s/:@]+)@", 1, 1),
+    # A match begins where its run of scheme characters does, so a long run is read once.
+    Rule("login_url", r"(?<![a-z0-9+.-])[0-9+.-]*+[a-z][a-z0-9+.-]*+://[^\s/:@]+:([^\s/:@]+)@", 1, 1),
 )
 RULES = BASE_RULES + FORMAT_RULES
 

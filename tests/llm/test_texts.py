@@ -157,6 +157,15 @@ def test_masking_removes_the_body_of_a_private_key():
     assert len(scanner.spans(pa.array([many]))[0]) == 20_000
 
 
+def test_logins_behind_very_long_runs():
+    # Made-up logins, written for this test only.
+    scanner = secret_scan.Scanner()
+    texts = ["x" * 1_000_000 + "://", "x1." * 300_000 + " 7http://me:pass1@host", "see http://me:pass1@host and +ftp://you:pass2@host"]
+    found = scanner.spans(pa.array(texts))
+    assert [[s[2] for s in spans] for spans in found] == [[], ["login_url"], ["login_url"] * 2]
+    assert secret_scan.masked(texts[2], found[2], "*") == "see http://me:*@host and +ftp://you:*@host"
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><div class="site-header">Top</div><nav><ul><li>Menu</ul></nav>
 <div class="ad">Buy</div><div class="post-%d"><h1>Title &amp; more</h1><p><b>First   paragraph, long enough to count here.<br>
 <p>Second &lt;one&gt; of the article, also long enough.</p><!-- <p>hidden</p> --><script>var a="</p>";</script></div>
@@ -211,6 +220,36 @@ def test_split_articles_stay_whole(page):
             assert html_text.main_text(html, path) == whole
 
 
+def test_articles_keep_parts_with_telling_words_in_their_names():
+    part = '<div class="%s"><p>This part is long enough to be a paragraph.</p></div>'
+    page = "<article><h1>Title</h1><p>" + LONG + "</p>" + part + "</article>"
+    for name in ("product-promotion-analysis", "menuSurvey", "notice-period", "ad-hoc-study"):
+        assert "This part" in html_text.main_text(page % name, None)
+    for name in ("ad", "related-posts", "newsletter-signup box", "share-buttons", "promo-banner"):
+        assert html_text.main_text(page % name, None) == "Title\n" + LONG.strip()
+
+
+def test_formulas_stay_in_their_sentence():
+    page = "<article><p>Here <math><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></math> holds, as was shown.</p></article>"
+    assert html_text.main_text(page, None) == "Here x=2 holds, as was shown."
+
+
+def test_deeply_nested_pages():
+    import time
+
+    began = time.process_time()
+    html = "<div><p>Some text in a paragraph.</p>" * 4000
+    assert html_text.main_text(html, None).count("Some text") >= 1 and time.process_time() - began < 2
+
+
+def test_hot_hosts_are_split_beyond_the_broadcast_bound(spark, monkeypatch):
+    pages = spark.createDataFrame([(i, f"http://h{i % 10 // 9}.example/{i}", PAGE % i) for i in range(40)], "page_id long, url string, html string")
+    expected = sorted(map(tuple, html_text.extract_pages(pages).collect()))
+    monkeypatch.setattr(html_text, "BROADCAST_BYTES", 0)
+    split = html_text.extract_pages(pages)
+    assert sorted(map(tuple, split.collect())) == expected and {r[2] for r in expected} == {ARTICLE}
+
+
 def test_pages_hold_only_their_article(spark, sf_small):
     from html import unescape
 
