@@ -225,3 +225,15 @@ def test_registry_write_during_the_stream_reaches_later_messages(spark, tmp_path
     jobs.run_to_end(jobs.start_latest_aircraft(_records(spark, root), lambda: base, changes, f"{root}/last", f"{root}/_ck"))
     latest = jobs.read_latest_aircraft(spark, f"{root}/last").first()
     assert len(reads) == 2 and (latest["speed"], latest["equipment"]) == (2, "B738")
+
+
+def test_latest_aircraft_keeps_typed_messages_not_payloads(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    _write_files(f"{root}/landed", [[(1, payload(1, "C1", T, 4, speed="1")), (2, "{broken")]])
+    base = spark.createDataFrame([], "icao string, tailnumber string, equipment string")
+    changes = spark.createDataFrame([], "change_id long, icao string, tailnumber string, equipment string, changed_at timestamp")
+    kept, persist = [], type(base).persist
+    monkeypatch.setattr(type(base), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    jobs.run_to_end(jobs.start_latest_aircraft(_records(spark, root), base, changes, f"{root}/last", f"{root}/_ck"))
+    assert kept and not any({"value", "payload"} & set(columns) for columns in kept)
+    assert [r["speed"] for r in jobs.read_latest_aircraft(spark, f"{root}/last").collect()] == [1]
