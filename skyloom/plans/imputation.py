@@ -52,7 +52,10 @@ def _code(col: str = "equipment") -> F.Column:
 
 
 def labelled_aircraft(day: FlightDay) -> DataFrame:
-    """Features plus the aircraft's current equipment code and whether it is a usable label."""
+    """Features plus the aircraft's current equipment code and whether it is a usable label.
+
+    The table is persisted: training reads it several times, and it has only one row per aircraft.
+    """
     latest = day.latest().select("icao", "equipment")
     feats = behaviour_features(day.accepted)
     code = _code()
@@ -61,7 +64,8 @@ def labelled_aircraft(day: FlightDay) -> DataFrame:
             .withColumn("equipment_code", F.when(known, code))
             .withColumn("missing_reason",
                         F.when(F.col("equipment").isNull(), F.lit("null"))
-                        .when(code == "UNKNOWN", F.lit("unknown"))))
+                        .when(code == "UNKNOWN", F.lit("unknown")))
+            .persist())
 
 
 def fit_model(train: DataFrame, seed: int = 7, trees: int = 40):

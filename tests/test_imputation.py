@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from skyloom.plans import imputation
+from skyloom.plans.day import FlightDay
 from tests.days import T, payload, write_day
 
 
@@ -26,3 +27,7 @@ def test_imputation_beats_majority_on_separable_flights(spark, tmp_path):
     predicted = {r["icao"]: r["predicted_equipment"] for r in imputation.equipment_imputation(spark, folder).collect()}
     assert set(predicted) == {f"B{i:05d}" for i in range(54, 60)}
     assert predicted["B00054"] == "C172" and predicted["B00055"] == "B738"
+
+
+def test_features_are_kept_for_the_passes_of_the_training(spark, sf_small):
+    assert imputation.labelled_aircraft(FlightDay(spark, sf_small)).is_cached
