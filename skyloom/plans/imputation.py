@@ -57,7 +57,7 @@ def labelled_aircraft(day: FlightDay) -> DataFrame:
     The table is persisted: training reads it several times, and it has only one row per aircraft.
     """
     latest = day.latest().select("icao", "equipment")
-    feats = behaviour_features(day.accepted)
+    feats = behaviour_features(day.arrival)
     code = _code()
     known = F.col("equipment").isNotNull() & (code != "UNKNOWN")
     return (feats.join(latest, "icao", "left")
