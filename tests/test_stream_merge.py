@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 
-from skyloom.streaming.state import AircraftMerge
+from skyloom.session import start_stateful
+from skyloom.streaming.state import AircraftMerge, PackedMerge, _packs
 
 
 class _State:
@@ -24,10 +26,17 @@ class _State:
         self.rows = []
 
 
+class _Map(dict):
+    containsKey, getValue, updateValue = dict.__contains__, dict.get, dict.__setitem__
+
+
 class _Handle:
     def getListState(self, name, schema):
         return _State()
 
+    def getMapState(self, name, key, value):
+        return _Map()
+
 
 def _messages(*rows):
     """Rows of (arrival, icao, flight, altitude, registry equipment); a flight marks a call-sign message."""
@@ -54,3 +63,32 @@ def test_aircraft_of_one_group_are_merged_in_one_call_and_kept_apart():
     _merged(merge, _messages((6, "C", None, None, None)))  # neither A nor B is heard
     assert _merged(merge, _messages((8, "B", "B2", None, None), (7, "A", None, None, None))) == [
         (7, "A", "AA", 100, "B738", "N-B738"), (8, "B", "B2", 700, None, None)]
+
+
+def test_packed_messages_are_merged_once_whatever_micro_batch_repeats_them():
+    merge = PackedMerge()
+    merge.init(_Handle())
+    rows = _messages((1, "A", "AA", None, None), (2, "A", None, 100, None), (2**21, "B", None, 700, None)).assign(topic="t")
+
+    def merged(frame):
+        packs = _packs(pa.Table.from_pandas(frame.assign(merge_group=1), preserve_index=False).to_batches())
+        return [o for out in merge.handleInputRows((1,), iter([packs.to_pandas()]), None) for o in out["kafka_offset"]]
+
+    assert merged(pd.concat([rows.iloc[:1], rows.iloc[:1], rows.iloc[2:]])) == [1, 2**21]
+    assert merged(rows) == [2]
+    assert merged(rows) == []
+    assert merged(rows.assign(topic="other")) == [1, 2, 2**21]
+
+
+def test_state_has_no_more_partitions_than_the_cores_need(spark):
+    class Writer:
+        def start(self):
+            return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    try:
+        assert start_stateful(spark, Writer()) == max(12, 2 * spark.sparkContext.defaultParallelism)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
