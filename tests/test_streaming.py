@@ -152,6 +152,29 @@ def test_latest_and_typed_streams_equal_batch(spark, tmp_path):
     assert _rows(typed, tcols) == _rows(core.typed_messages(spark, day), tcols)
 
 
+def test_latest_aircraft_goes_on_from_typed_messages(spark, tmp_path):
+    root = str(tmp_path)
+    day = write_day(f"{root}/day", edge_messages(), registry=[("AE0001", "N1", "C17")])
+    base, changes = _registry(spark, day)
+    chunks = _edge_chunks(with_flush=False)
+    typed = jobs.TypedMessages(spark, f"{root}/typed")
+
+    def latest():
+        jobs.run_to_end(jobs.start_latest_aircraft(typed, base, changes, f"{root}/latest", f"{root}/_ck/l"))
+        return jobs.read_latest_aircraft(spark, f"{root}/latest")
+
+    for n in (2, len(chunks)):
+        _write_files(f"{root}/landed", chunks[:n])
+        jobs.run_to_end(jobs.start_typed_messages(_records(spark, root), f"{root}/typed", f"{root}/_ck/t"))
+        found = latest()
+    expected = _rows(core.latest_aircraft(spark, day), found.columns)
+    assert _rows(found, found.columns) == expected
+    # A batch committed once more, as after a failure, changes nothing.
+    first = jobs.BatchLog(spark, f"{root}/typed").committed().where("batch_id = 0").first()
+    jobs.BatchLog(spark, f"{root}/typed").commit(0, accepted_total=first["accepted_total"])
+    assert _rows(latest(), found.columns) == expected
+
+
 def test_snapshot_stream_starts_from_saved_records(spark, tmp_path):
     import datetime as dt
 
