@@ -36,6 +36,8 @@ SHARDS = 4
 MOST_SLOTS = 1 << 26
 UNKNOWN = "und"
 SCAN_BYTES = 4 << 20  # text counted at once, which bounds a task's memory
+NAMING_BYTES = 1 << 20  # the same in the last pass, whose tasks hold their counts as well
+MOST_HELD = 1 << 22  # phrases that a task counts before it passes them on
 
 _WORDS = WordRule(" \t.,;:!?\n\x0b\f\r", fold_case=True)
 _BREAKS = byte_set(".,;:!?\n\x0b\f\r")
@@ -125,12 +127,24 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
             slots, last = slots.copy(), scan
             slots[new] = scan
 
-    sent = spark.sparkContext.broadcast(slots)
+    exact = _named_counts(dealt, slots, longest)
+    exact = written(exact.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("a").alias("a")), "phrases")
+    return exact.where("phrase is not null").where(F.col("a") >= support), exact.where("phrase is null and a > 0").select("lang", F.col("a").alias("n"))
+
+
+def _named_counts(texts: DataFrame, slots: np.ndarray, longest: int) -> DataFrame:
+    """Counts (lang, phrase, words, a) of all phrases with a reached slot, in parts to be added up.
+
+    Rows without a phrase count all words. Nearly every task meets nearly every frequent phrase, so there are only
+    as many tasks as keep the cores busy: the parts of a phrase then don't grow in number with the texts.
+    """
+    context, most = texts.sparkSession.sparkContext, MOST_HELD
+    sent = context.broadcast(slots)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = _Tally()
         for batch in batches:
-            for part in row_blocks(batch, "text", SCAN_BYTES):
+            for part in row_blocks(batch, "text", NAMING_BYTES):
                 for runs in _runs(part, sent.value, longest):
                     if runs.length == 1:
                         row = np.repeat(np.arange(part.num_rows), runs.words.counts)
@@ -139,11 +153,13 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int = LON
                     names, first, n = np.unique(runs.names[known], return_index=True, return_counts=True)
                     new = runs.at[known[first[tally.add(names, n)]]]
                     tally.texts.append(_named(part.column(0).take(pa.array(row[new])), joined(runs.words, new, runs.length), np.full(len(new), runs.length), np.zeros(len(new))))
+                if len(tally.n) >= most:
+                    yield from tally.rows()
+                    tally = _Tally()
         yield from tally.rows()
 
-    exact = dealt.select("lang", "text").mapInArrow(name, "lang string, phrase string, words int, a long")
-    exact = written(exact.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("a").alias("a")), "phrases")
-    return exact.where("phrase is not null").where(F.col("a") >= support), exact.where("phrase is null and a > 0").select("lang", F.col("a").alias("n"))
+    few = texts.select("lang", "text").coalesce(2 * context.defaultParallelism)
+    return few.mapInArrow(name, "lang string, phrase string, words int, a long")
 
 
 def _named(lang: pa.Array, phrase: pa.Array, words: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -151,7 +167,7 @@ def _named(lang: pa.Array, phrase: pa.Array, words: np.ndarray, n: np.ndarray) -
 
 
 class _Tally:
-    """Counts of one task's phrases by name, so that each phrase leaves the task once."""
+    """Counts of one task's phrases by name, so that each phrase leaves the task once, or once for each ``MOST_HELD`` phrases."""
 
     def __init__(self):
         self.names, self.place, self.n = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)

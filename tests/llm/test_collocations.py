@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from skyloom.llm import collocations as collocations_module
@@ -80,5 +81,26 @@ def test_phrases_activated_late_are_counted_in_full(spark, corpus, monkeypatch,
     assert {r.lang: r.n for r in totals.collect()} == {k: n for k, n in words.items() if n}
 
 
+@pytest.mark.parametrize("held, batch", [(1 << 22, 10_000), (50, 10)])
+def test_parts_of_a_count_follow_the_cores(spark, corpus, monkeypatch, held, batch):
+    """Not the number of files that the texts lie in. A task that holds too many phrases passes on its counts early."""
+    monkeypatch.setattr(collocations_module, "MOST_HELD", held)
+    rows_per_batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows_per_batch)
+    spark.conf.set(rows_per_batch, batch)
+    docs = spark.createDataFrame([(lang or "und", text) for text, lang in corpus if text], "lang string, text string").repartition(60)
+    every_slot = np.ones(1 << 12, np.uint8)
+    try:
+        parts = collocations_module._named_counts(docs, every_slot, 5).where("phrase is not null").collect()
+    finally:
+        spark.conf.set(rows_per_batch, before)
+    found = Counter()
+    for part in parts:
+        found[part.lang, part.phrase] += part.a
+    assert found == plain_counts(corpus)[0]
+    most = max(Counter((p.lang, p.phrase) for p in parts).values())
+    assert (most <= 2 * spark.sparkContext.defaultParallelism) == (held > 50)
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
